@@ -9,11 +9,23 @@ the logic lives in :mod:`ticketlake.operators`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
-from ticketlake.operators import gold, quality, silver
+from ticketlake.operators import (
+    customers,
+    departments,
+    directory,
+    files,
+    gold,
+    intake,
+    quality,
+    silver,
+    tickets,
+)
 from ticketlake.sources import tables as T
 
 
@@ -77,3 +89,242 @@ def expectation_report(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) ->
             (department_bucket_summary(spark, root, as_of), quality.summary_rules()),
         ]
     )
+
+
+# --- owner-matched reports -------------------------------------------------
+
+
+def _owners_with(spark: SparkSession, root: str, as_of, extra: dict) -> DataFrame:
+    """Owner-matched rows carrying extra columns computed on the complaint row."""
+    base = T.complaints(spark, root)
+    for name, expr in extra.items():
+        base = base.withColumn(name, expr)
+    cat = silver.categorize_complaints(base, as_of, keep=list(extra))
+    return silver.attach_owners(cat, employees_enriched(spark, root), keep=list(extra))
+
+
+def department_bucket_rollup(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return departments.bucket_rollup(complaints_with_owners(spark, root, as_of))
+
+
+def channel_mix_by_department(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    rows = _owners_with(spark, root, as_of, {"Channel": F.col("Channel")})
+    return departments.channel_mix(rows)
+
+
+def critical_complaints_by_owner_month(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF
+) -> DataFrame:
+    month = C.year_month(C.to_date("TaskListItemCreated"))
+    return departments.critical_by_owner_month(
+        _owners_with(spark, root, as_of, {"created_year_month": month})
+    )
+
+
+def department_backlog_share(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return departments.backlog_share(complaints_with_owners(spark, root, as_of))
+
+
+def monthly_department_trend(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    month = C.year_month(C.to_date("TaskListItemCreated"))
+    return departments.monthly_trend(_owners_with(spark, root, as_of, {"created_year_month": month}))
+
+
+def stale_update_report(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, stale_days: int = 30
+) -> DataFrame:
+    rows = _owners_with(spark, root, as_of, {"LastUpdateDateTime": F.col("LastUpdateDateTime")})
+    return departments.stale_updates(rows, as_of, stale_days)
+
+
+def missing_created_date_report(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return departments.missing_created_date(complaints_with_owners(spark, root, as_of))
+
+
+def top_customers_per_department(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, k: int = 5
+) -> DataFrame:
+    return departments.top_customers_per_department(complaints_with_owners(spark, root, as_of), k)
+
+
+def lenient_owner_match_comparison(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF
+) -> DataFrame:
+    strict = complaints_with_owners(spark, root, as_of)
+    cat = complaints_categorized(spark, root, as_of)
+    enriched = employees_enriched(spark, root).withColumn("username", C.norm_text("username"))
+    lenient = silver.attach_owners(cat, enriched, key=C.norm_text(C.local_part("AssignedUserName")))
+    return departments.strict_vs_lenient(strict, lenient)
+
+
+def owner_workload(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    directory = employees_enriched(spark, root).select("EMP_ID", "EMP_SORT_NAME", "department_standardized", "username")
+    pairs = silver.match_directory(complaints_categorized(spark, root, as_of), directory, "inner")
+    return departments.owner_workload(pairs)
+
+
+def approx_distinct_customers_by_department(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF
+) -> DataFrame:
+    return departments.approx_distinct_customers(complaints_with_owners(spark, root, as_of))
+
+
+def approx_age_quantiles_by_department(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF
+) -> DataFrame:
+    return departments.approx_age_quantiles(complaints_with_owners(spark, root, as_of))
+
+
+# --- customers ------------------------------------------------------------
+
+
+def customer_department_spread(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return customers.department_spread(complaints_with_owners(spark, root, as_of))
+
+
+def customer_bucket_pivot(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return customers.bucket_pivot(complaints_categorized(spark, root, as_of))
+
+
+def customer_complaint_span(spark: SparkSession, root: str) -> DataFrame:
+    return customers.complaint_span(T.complaints(spark, root))
+
+
+def customer_repeat_complaints(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    return customers.repeat_complaints(T.complaints(spark, root), window_days)
+
+
+def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return customers.name_variants(T.complaints(spark, root))
+
+
+def heavy_hitter_customers(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
+    return customers.heavy_hitters(T.complaints(spark, root), support)
+
+
+# --- intake and ageing ------------------------------------------------------
+
+
+def weekday_intake_profile(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return intake.weekday_profile(complaint_time_metrics(spark, root, as_of))
+
+
+def intake_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return intake.by_hour_and_channel(T.complaints(spark, root))
+
+
+def rolling_7day_intake(spark: SparkSession, root: str) -> DataFrame:
+    return intake.rolling_intake(T.complaints(spark, root), 7)
+
+
+def ingestion_latency(spark: SparkSession, root: str) -> DataFrame:
+    return intake.ingestion_latency(T.complaints(spark, root), T.landing_files(spark, root))
+
+
+def update_lag_profile(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    c = T.complaints(spark, root)
+    lag = C.days_between(C.to_date("TaskListItemCreated"), C.to_date("LastUpdateDateTime"))
+    rows = c.select(
+        C.age_bucket(C.days_open("TaskListItemCreated", as_of)).alias("age_category"),
+        lag.alias("days_to_last_update"),
+    )
+    return intake.update_lag_profile(rows)
+
+
+def negative_update_lag(spark: SparkSession, root: str) -> DataFrame:
+    return intake.negative_update_lag(T.complaints(spark, root))
+
+
+def future_dated_complaints(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return intake.future_dated(T.complaints(spark, root), as_of)
+
+
+def oldest_open_complaints_top_k(
+    spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, k: int = 100
+) -> DataFrame:
+    return intake.oldest_open_top_k(complaints_categorized(spark, root, as_of), k)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return intake.approx_daily_distinct(T.complaints(spark, root))
+
+
+# --- tickets ------------------------------------------------------------------
+
+
+def duplicate_complaint_ids(spark: SparkSession, root: str) -> DataFrame:
+    return tickets.duplicate_ids(T.complaints(spark, root))
+
+
+def complaint_current_state_merge(spark: SparkSession, root: str) -> DataFrame:
+    incoming = tickets.versions(T.complaints(spark, root), T.landing_files(spark, root))
+    empty = incoming.limit(0)
+    return tickets.current_state(tickets.merge_state(empty, incoming))
+
+
+# --- directory ----------------------------------------------------------------
+
+
+def employee_directory_quality(spark: SparkSession, root: str) -> DataFrame:
+    return directory.directory_quality(T.employees(spark, root))
+
+
+def duplicate_employee_rows(spark: SparkSession, root: str) -> DataFrame:
+    return directory.duplicate_employees(T.employees(spark, root))
+
+
+def department_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return directory.department_variants(T.employees(spark, root))
+
+
+def ambiguous_usernames(spark: SparkSession, root: str) -> DataFrame:
+    return directory.ambiguous_usernames(T.employees(spark, root), T.complaints(spark, root))
+
+
+def unmatched_assignees(spark: SparkSession, root: str) -> DataFrame:
+    return directory.unmatched_assignees(T.complaints(spark, root), T.employees(spark, root))
+
+
+def owner_fanout_impact(spark: SparkSession, root: str) -> DataFrame:
+    return directory.owner_fanout(T.complaints(spark, root), T.employees(spark, root))
+
+
+def email_domain_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return directory.domain_mismatch(T.complaints(spark, root), T.employees(spark, root))
+
+
+def directory_extract_changes(spark: SparkSession, root: str) -> DataFrame:
+    return directory.extract_changes(T.employees(spark, root), T.landing_files(spark, root))
+
+
+def directory_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return directory.history_scd2(T.employees(spark, root), T.landing_files(spark, root))
+
+
+def owner_relabel_impact(
+    spark: SparkSession,
+    root: str,
+    t1=datetime.datetime(2026, 6, 15, 2, 0),
+    t2=datetime.datetime(2026, 6, 16, 2, 0),
+) -> DataFrame:
+    return directory.relabel_impact(
+        T.complaints(spark, root), T.employees(spark, root), T.landing_files(spark, root), t1, t2
+    )
+
+
+# --- landing manifest ---------------------------------------------------------
+
+
+def header_order_check(spark: SparkSession, root: str) -> DataFrame:
+    return files.header_order(T.landing_files(spark, root))
+
+
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return files.schema_drift(T.landing_files(spark, root))
+
+
+def appended_file_detection(spark: SparkSession, root: str) -> DataFrame:
+    lines = T.complaints(spark, root).select("landing_file", "line_no").unionByName(
+        T.bad_lines(spark, root).select("landing_file", "line_no")
+    )
+    return files.appended_files(T.landing_files(spark, root), T.refresh_runs(spark, root), lines)

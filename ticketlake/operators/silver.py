@@ -58,31 +58,37 @@ def enrich_employees(employees: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def match_directory(complaints: DataFrame, directory: DataFrame, how: str = "left") -> DataFrame:
+def match_directory(
+    complaints: DataFrame, directory: DataFrame, how: str = "left", key=None
+) -> DataFrame:
     """Pair complaint rows with directory rows by assignee username.
 
     ``complaints`` must have ``AssignedUserName``; ``directory`` must have
     ``username``. The key is the text before the first '@' compared
     exactly (case-sensitive, untrimmed, domain ignored); NULL matches
-    nothing and '' matches every ''. Shared usernames and repeated
+    nothing and '' matches every ''. ``key`` replaces that key (an
+    expression over the complaint row) for other matching rules; the
+    directory's ``username`` must then be prepared the same way. Shared
+    usernames and repeated
     directory lines multiply rows. The join is an equi-join, so Spark
     broadcasts the directory when its measured size is under the
     broadcast threshold and otherwise shuffles both sides, with adaptive
     execution splitting a hot assignee (such as a shared mailbox).
     """
-    left = complaints.withColumn("_match_key", C.local_part("AssignedUserName"))
+    k = C.local_part("AssignedUserName") if key is None else key
+    left = complaints.withColumn("_match_key", k)
     joined = left.join(directory, left["_match_key"] == directory["username"], how)
     return joined.drop("_match_key")
 
 
-def attach_owners(categorized: DataFrame, enriched: DataFrame, keep=()) -> DataFrame:
+def attach_owners(categorized: DataFrame, enriched: DataFrame, keep=(), key=None) -> DataFrame:
     """Attach each aged complaint to its directory owner(s).
 
     Unmatched complaints keep one row with owner 'Unassigned' and
     department 'UNASSIGNED'; the two defaults apply independently.
     """
     directory = enriched.select("username", "EMP_SORT_NAME", "department_standardized")
-    joined = match_directory(categorized, directory, "left")
+    joined = match_directory(categorized, directory, "left", key)
     owner = F.coalesce(F.col("EMP_SORT_NAME"), F.lit(C.UNASSIGNED_OWNER))
     return joined.select(
         F.col("TaskListItemID").alias("complaint_id"),
