@@ -34,3 +34,8 @@ def scratch_dir(spark):
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

@@ -8,8 +8,8 @@ from ticketlake import jobs
 
 
 @pytest.mark.parametrize("name", sqlref.names())
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, table_dir, name):
     job = getattr(jobs, name)
-    got = rows_of_spark(job(spark, sf001))
-    want = rows_of_duck(duck(sf001), sqlref.reference_sql(name))
+    got = rows_of_spark(job(spark, table_dir))
+    want = rows_of_duck(duck(table_dir), sqlref.reference_sql(name))
     assert same(got, want), diff(got, want)

@@ -21,6 +21,7 @@ from ticketlake.operators import (
     directory,
     files,
     gold,
+    hierarchy,
     intake,
     quality,
     silver,
@@ -328,3 +329,31 @@ def appended_file_detection(spark: SparkSession, root: str) -> DataFrame:
         T.bad_lines(spark, root).select("landing_file", "line_no")
     )
     return files.appended_files(T.landing_files(spark, root), T.refresh_runs(spark, root), lines)
+
+
+# --- management hierarchy -------------------------------------------------------
+
+
+def org_depth_levels(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.depth_levels(T.employees(spark, root))
+
+
+def hierarchy_cycle_check(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.cycle_members(T.employees(spark, root))
+
+
+def reporting_chain_rollup(spark: SparkSession, root: str) -> DataFrame:
+    emps = T.employees(spark, root)
+    users = (
+        silver.enrich_employees(emps)
+        .where(F.col("EMP_ID").isNotNull() & F.col("username").isNotNull())
+        .select("EMP_ID", "username")
+        .distinct()
+    )
+    per_key = directory.complaints_per_key(T.complaints(spark, root))
+    direct = (
+        users.join(per_key, users["username"] == per_key["_key"])
+        .groupBy("EMP_ID")
+        .agg(F.sum("_rows").alias("direct_complaints"))
+    )
+    return hierarchy.chain_rollup(emps, direct)
