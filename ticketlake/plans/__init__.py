@@ -1,0 +1 @@
+"""Scheduled jobs that run several tables together: the daily refresh."""
