@@ -22,6 +22,7 @@ from ticketlake.operators import (
     files,
     gold,
     hierarchy,
+    history,
     intake,
     quality,
     silver,
@@ -357,3 +358,32 @@ def reporting_chain_rollup(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("_rows").alias("direct_complaints"))
     )
     return hierarchy.chain_rollup(emps, direct)
+
+
+# --- run history ------------------------------------------------------------------
+
+
+def _history_inputs(spark: SparkSession, root: str):
+    return T.complaints(spark, root), T.landing_files(spark, root), T.refresh_runs(spark, root)
+
+
+def backlog_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    c, f, r = _history_inputs(spark, root)
+    return history.backlog_snapshots(c, T.employees(spark, root), f, r)
+
+
+def executive_kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    c, f, r = _history_inputs(spark, root)
+    return history.kpi_history(c, T.employees(spark, root), f, r)
+
+
+def bucket_transitions_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    return history.bucket_transitions(*_history_inputs(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return history.late_arrivals(*_history_inputs(spark, root))
+
+
+def trend_revisions_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    return history.trend_revisions(*_history_inputs(spark, root))
