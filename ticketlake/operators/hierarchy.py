@@ -6,7 +6,8 @@ that id is itself a node. Such a graph is a forest whose roots may be
 replaced by loops. Depths, roots and loop labels are found by pointer
 doubling: each round joins the node table with itself, doubling how far
 every pointer reaches, so ``ceil(log2(N)) + 1`` rounds suffice. Every
-round is checkpointed to cut the lineage.
+round is written to the shared checkpoint folder and read back, which
+cuts the lineage and gives the next round's joins real size statistics.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.plans.storage import materialize
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    return materialize(df, "hierarchy")
+
 
 def edges(employees: DataFrame) -> DataFrame:
     """(node, parent) for every node; parent is NULL when there is no edge."""
@@ -41,7 +48,7 @@ def resolve_roots(graph: DataFrame) -> DataFrame:
         F.col("parent").alias("nxt"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
         F.when(F.col("parent").isNull(), F.col("node")).alias("root"),
-    ).checkpoint()
+    ).transform(_cut)
     for _ in range(_rounds(graph)):
         b = state.select(
             F.col("node").alias("b_node"),
@@ -56,7 +63,9 @@ def resolve_roots(graph: DataFrame) -> DataFrame:
             F.when(moving, F.col("b_nxt")).alias("nxt"),
             F.when(moving, F.col("dist") + F.col("b_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(moving, F.col("b_root")).otherwise(F.col("root")).alias("root"),
-        ).checkpoint()
+        ).transform(_cut)
+        if state.where(F.col("nxt").isNotNull()).isEmpty():
+            break
     return state.select(
         "node",
         F.when(F.col("root").isNotNull(), F.col("dist")).cast("int").alias("depth"),
@@ -72,14 +81,16 @@ def loops(graph: DataFrame, resolved: DataFrame) -> DataFrame:
     loop, and those pointers cover every loop node. Loop minima are then
     found by doubling along the loop."""
     on_loop = resolved.where(F.col("far").isNotNull()).select(F.col("far").alias("node")).distinct()
+    if on_loop.isEmpty():
+        return graph.sparkSession.createDataFrame([], "EMP_ID long, cycle_length int, cycle_min_id long")
     ring = graph.join(on_loop, "node").select("node", F.col("parent").alias("nxt"))
-    state = ring.select("node", "nxt", F.least("node", "nxt").alias("mn")).checkpoint()
+    state = ring.select("node", "nxt", F.least("node", "nxt").alias("mn")).transform(_cut)
     for _ in range(_rounds(graph)):
         b = state.select(F.col("node").alias("b_node"), F.col("nxt").alias("b_nxt"), F.col("mn").alias("b_mn"))
         state = (
             state.join(b, state["nxt"] == b["b_node"])
             .select("node", F.col("b_nxt").alias("nxt"), F.least("mn", "b_mn").alias("mn"))
-            .checkpoint()
+            .transform(_cut)
         )
     sizes = state.groupBy("mn").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return state.join(sizes, "mn").select(
@@ -89,7 +100,7 @@ def loops(graph: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def depth_levels(employees: DataFrame) -> DataFrame:
     """Depth, top manager and number of direct reports of every employee."""
-    graph = edges(employees).checkpoint()
+    graph = edges(employees).transform(_cut)
     resolved = resolve_roots(graph)
     reports = graph.where(F.col("parent").isNotNull()).groupBy("parent").agg(
         F.count(F.lit(1)).alias("direct_reports")
@@ -104,7 +115,7 @@ def depth_levels(employees: DataFrame) -> DataFrame:
 
 def cycle_members(employees: DataFrame) -> DataFrame:
     """Employees on a management loop, with loop length and smallest id."""
-    graph = edges(employees).checkpoint()
+    graph = edges(employees).transform(_cut)
     return loops(graph, resolve_roots(graph))
 
 
@@ -124,7 +135,7 @@ def ancestor_pairs(graph: DataFrame, resolved: DataFrame, loop_nodes: DataFrame)
     found = []
     exits = []
     while True:
-        frontier = frontier.join(members, frontier["anc"] == members["_c"], "left").checkpoint()
+        frontier = frontier.join(members, frontier["anc"] == members["_c"], "left").transform(_cut)
         if frontier.isEmpty():
             break
         exits.append(frontier.where(F.col("_cid").isNotNull()).select("node", "_cid"))
@@ -151,7 +162,7 @@ def chain_rollup(employees: DataFrame, direct: DataFrame) -> DataFrame:
     ``direct`` holds (EMP_ID, direct_complaints). subtree_size counts the
     distinct nodes having the employee as an ancestor, plus the employee;
     subtree_complaints sums their direct counts."""
-    graph = edges(employees).checkpoint()
+    graph = edges(employees).transform(_cut)
     resolved = resolve_roots(graph)
     loop_nodes = loops(graph, resolved)
     pairs = ancestor_pairs(graph, resolved, loop_nodes)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
 from ticketlake.operators.runs import broadcast_if_small, first_run_at_or_after, ordered_runs
+from ticketlake.plans.storage import materialize
 
 NOT_PRESENT = "NOT_PRESENT"
 # Smallest and largest days_open of each bucket (None: unbounded).
@@ -260,7 +261,7 @@ def backlog_snapshots(complaints: DataFrame, employees: DataFrame, files: DataFr
     groups = _complaint_groups(complaints, files, runs)
     versions = owner_versions(groups, _employee_keys(employees, files, runs))
     keys = ["owner_department", "age_category"]
-    iv = _bucket_sweep_inputs(versions, runs, keys).checkpoint()
+    iv = materialize(_bucket_sweep_inputs(versions, runs, keys), "history")
     last_pos = _positions(runs).agg(F.max("pos")).scalar()
     totals = sweep(iv, keys, ["n", "n_dated", "n_crit", "s_days"], last_pos)
     custs = _merge_intervals(iv.where(F.col("customer").isNotNull()), [*keys, "customer"]).withColumn(

@@ -18,6 +18,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlake.plans.storage import materialize
+
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL; keeps one copy of each key."""
@@ -59,7 +61,7 @@ def exact_positions(
     spread = (
         counted.repartitionByRange(*keys, value)
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
+        .transform(lambda d: materialize(d, "order-stats"))
     )
     per_part = spread.groupBy("_pid", *keys).agg(F.sum("_n").alias("_c"))
     start = per_part.withColumn(

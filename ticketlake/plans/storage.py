@@ -6,7 +6,9 @@ they work for any URI the cluster can read, not just local paths.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,3 +34,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [str(st.getPath().getName()) for st in fs.listStatus(p)]
+
+
+def materialize(df: DataFrame, tag: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but the result is a
+    file relation with real size statistics, so joins planned on it are
+    sized correctly (a checkpointed RDD has none, and estimates over many
+    joined checkpoints grow without bound)."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/ticketlake-{tag}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
