@@ -67,7 +67,11 @@ def repeat_complaints(complaints: DataFrame, window_days: int = 7) -> DataFrame:
     ticket, with the repeat rate and the longest run of repeats.
 
     Tickets are distinct (customer, id) pairs timed by their earliest
-    creation; rows of one ticket are combined map-side before the shuffle.
+    creation. Ordering runs per (customer, month), so one customer's tickets
+    spread over many tasks: the first ticket of a month takes its previous
+    ticket from a small per-(customer, month) table of last tickets, and
+    runs of repeats that cross month boundaries are joined from per-month
+    prefix, suffix and inner run lengths.
     """
     tickets = (
         complaints.where(
@@ -77,32 +81,60 @@ def repeat_complaints(complaints: DataFrame, window_days: int = 7) -> DataFrame:
         )
         .groupBy(F.col("CompanyName").alias("customer"), F.col("TaskListItemID").alias("id"))
         .agg(F.min("TaskListItemCreated").alias("t"))
+        .withColumn("m", F.date_trunc("month", "t"))
     )
-    w = Window.partitionBy("customer").orderBy("t", "id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("t").over(w), F.col("t"))
-    flagged = tickets.withColumn(
-        "is_repeat", F.coalesce(gap <= F.lit(window_days * 86_400_000_000), F.lit(False))
+    in_month = Window.partitionBy("customer", "m").orderBy("t", "id")
+    per_month = Window.partitionBy("customer").orderBy("m")
+    last_of_month = tickets.groupBy("customer", "m").agg(F.max("t").alias("_last_t"))
+    bridge = last_of_month.select(
+        "customer", "m", F.lag("_last_t").over(per_month).alias("_prev_month_t")
     )
-    # A streak is a maximal run of consecutive repeats: number the
-    # non-repeats and group the repeats that follow each one.
-    streaks = flagged.withColumn(
-        "_streak", F.sum(F.when(F.col("is_repeat"), 0).otherwise(1)).over(w)
+    prev_t = F.coalesce(F.lag("t").over(in_month), F.col("_prev_month_t"))
+    gap = F.timestamp_diff("MICROSECOND", prev_t, F.col("t"))
+    flagged = (
+        tickets.join(bridge, ["customer", "m"])
+        .withColumn("rep", F.coalesce(gap <= F.lit(window_days * 86_400_000_000), F.lit(False)))
+        .withColumn(
+            "_breaks", F.sum(F.when(F.col("rep"), 0).otherwise(1)).over(in_month.rowsBetween(Window.unboundedPreceding, 0))
+        )
+    )
+    # Runs of repeats inside a month: the repeats after each non-repeat
+    # (island 0 is the month's leading run, continuing the previous month).
+    islands = flagged.groupBy("customer", "m", "_breaks").agg(F.count_if("rep").alias("_r"))
+    months = islands.groupBy("customer", "m").agg(
+        F.max("_r").alias("inner"),
+        F.max("_breaks").alias("_last_island"),
+        F.sum(F.when(F.col("_breaks") == 0, F.col("_r")).otherwise(0)).alias("prefix"),
+        F.max_by("_r", "_breaks").alias("suffix"),
+    )
+    counts = flagged.groupBy("customer", "m").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("rep").alias("repeats")
+    )
+    seg = months.join(counts, ["customer", "m"]).withColumn("breaking", F.col("_last_island") > 0)
+    seg = seg.withColumn(
+        "_chain", F.sum(F.col("breaking").cast("int")).over(per_month.rowsBetween(Window.unboundedPreceding, 0))
     )
-    per_streak = streaks.groupBy("customer", "_streak").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("is_repeat").alias("_r")
+    # A run crossing months: the suffix of a breaking month, every month
+    # after it made only of repeats, and the prefix of the next breaking month.
+    chain = seg.groupBy("customer", "_chain").agg(
+        F.sum(F.when(F.col("breaking"), F.col("suffix")).otherwise(F.col("n"))).alias("_body"),
+        F.min("m").alias("_first_m"),
     )
+    nxt = seg.where("breaking").select("customer", F.col("_chain").alias("_next_chain"), F.col("prefix").alias("_tail"))
+    crossing = chain.join(
+        nxt, (chain["customer"] == nxt["customer"]) & (nxt["_next_chain"] == chain["_chain"] + 1), "left"
+    ).select(chain["customer"], (F.col("_body") + F.coalesce("_tail", F.lit(0))).alias("_run"))
+    longest = seg.select("customer", F.col("inner").alias("_run")).unionByName(crossing).groupBy("customer").agg(
+        F.max("_run").cast("int").alias("max_streak")
+    )
+    totals = counts.groupBy("customer").agg(F.sum("n").alias("tickets"), F.sum("repeats").alias("repeats"))
     return (
-        per_streak.groupBy("customer")
-        .agg(
-            F.sum("_n").alias("tickets"),
-            F.sum("_r").alias("repeats"),
-            F.max("_r").cast("int").alias("max_streak"),
-        )
-        .where(F.col("tickets") >= 2)
+        totals.where(F.col("tickets") >= 2)
+        .join(longest, "customer")
         .select(
             "customer",
-            "tickets",
-            "repeats",
+            F.col("tickets").cast("long").alias("tickets"),
+            F.col("repeats").cast("long").alias("repeats"),
             (F.col("repeats") / (F.col("tickets") - 1)).alias("repeat_rate"),
             "max_streak",
         )
