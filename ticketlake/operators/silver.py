@@ -106,7 +106,8 @@ def attach_owners(categorized: DataFrame, enriched: DataFrame, keep=(), key=None
 
 
 def longest_open_per_customer(with_owners: DataFrame) -> DataFrame:
-    """Each customer's longest-open complaint row (called "latest" upstream).
+    """Each customer's longest-open complaint row (its column is still named
+    ``latest_complaint_id`` for compatibility with existing readers).
 
     Largest ``days_open`` first (NULL last), then smallest complaint id
     (NULL last), then smallest owner name. The row_number()==1 filter is
