@@ -19,11 +19,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When the session names none, a work folder below the session's
+    warehouse directory (the cluster's shared table storage) is registered
+    as the checkpoint folder and used."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d
+    if d:
+        return d
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    d = f"{warehouse.rstrip('/')}/_ticketlake_work"
+    spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir() or d
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
