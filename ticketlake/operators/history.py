@@ -211,9 +211,21 @@ def _with_pos(df: DataFrame, runs: DataFrame, col: str, out: str) -> DataFrame:
     return df.join(broadcast_if_small(p), F.col(col) == F.col("_rid")).drop("_rid")
 
 
-def _complaint_groups(complaints: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
-    rows = complaint_arrivals(complaints, files, runs)
-    rows = _with_pos(rows, runs, "arrival", "arrival_pos")
+def _arrived_rows(complaints: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The complaint columns the history reports use, with the arrival
+    position, written once so later steps do not rescan the input."""
+    rows = complaint_arrivals(
+        complaints.select("landing_file", "line_no", "AssignedUserName", "TaskListItemCreated", "CompanyName"),
+        files,
+        runs,
+    )
+    rows = _with_pos(rows, runs, "arrival", "arrival_pos").select(
+        "AssignedUserName", "TaskListItemCreated", "CompanyName", "arrival_pos"
+    )
+    return materialize(rows, "arrivals")
+
+
+def _complaint_groups(rows: DataFrame) -> DataFrame:
     return rows.groupBy(
         C.local_part("AssignedUserName").alias("_key"),
         "arrival_pos",
@@ -222,8 +234,14 @@ def _complaint_groups(complaints: DataFrame, files: DataFrame, runs: DataFrame)
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _employee_keys(employees: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
-    rows = _with_pos(employee_arrivals(employees, files, runs), runs, "arrival", "e_pos")
+def _arrived_employees(employees: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    rows = employee_arrivals(
+        employees.select("landing_file", "EMP_ID", "EMP_EMAIL_ADR", "EMP_CLASS_7"), files, runs
+    )
+    return _with_pos(rows, runs, "arrival", "e_pos").select("EMP_ID", "EMP_EMAIL_ADR", "EMP_CLASS_7", "e_pos")
+
+
+def _employee_keys(rows: DataFrame) -> DataFrame:
     return rows.where(C.local_part("EMP_EMAIL_ADR").isNotNull()).select(
         C.local_part("EMP_EMAIL_ADR").alias("username"), F.upper("EMP_CLASS_7").alias("dept"), "e_pos"
     )
@@ -258,8 +276,8 @@ def _avg_days(as_of: Column) -> Column:
 
 def backlog_snapshots(complaints: DataFrame, employees: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
     """The department-by-bucket summary as each run saw it."""
-    groups = _complaint_groups(complaints, files, runs)
-    versions = owner_versions(groups, _employee_keys(employees, files, runs))
+    groups = _complaint_groups(_arrived_rows(complaints, files, runs))
+    versions = owner_versions(groups, _employee_keys(_arrived_employees(employees, files, runs)))
     keys = ["owner_department", "age_category"]
     iv = materialize(_bucket_sweep_inputs(versions, runs, keys), "history")
     last_pos = _positions(runs).agg(F.max("pos")).scalar()
@@ -297,17 +315,19 @@ def kpi_history(complaints: DataFrame, employees: DataFrame, files: DataFrame, r
     """The executive summary row as each run would have produced it."""
     pos = _positions(runs)
     last_pos = pos.agg(F.max("pos")).scalar()
-    rows = _with_pos(complaint_arrivals(complaints, files, runs), runs, "arrival", "arrival_pos")
-    emps = _with_pos(employee_arrivals(employees, files, runs), runs, "arrival", "arrival_pos")
+    rows = _arrived_rows(complaints, files, runs)
+    emps = _arrived_employees(employees, files, runs)
     w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     arrivals = rows.groupBy(F.col("arrival_pos").alias("pos")).agg(F.count(F.lit(1)).alias("_a"))
     opened = pos.select("pos").join(arrivals, "pos", "left").select(
         "pos", F.coalesce(F.sum("_a").over(w), F.lit(0)).cast("long").alias("total_open_complaints")
     )
     customers = _cumulative_first_seen(rows, "CompanyName", runs, "unique_customers")
-    staff = _cumulative_first_seen(emps, "EMP_ID", runs, "total_employees")
+    staff = _cumulative_first_seen(
+        emps.withColumnRenamed("e_pos", "arrival_pos"), "EMP_ID", runs, "total_employees"
+    )
 
-    groups = _complaint_groups(complaints, files, runs)
+    groups = _complaint_groups(rows)
     plain = groups.select(
         "created_date", "customer", "n", F.lit("ALL").alias("owner_department"),
         F.col("arrival_pos").alias("start_pos"), F.lit(None).cast("int").alias("end_pos"),
@@ -320,7 +340,7 @@ def kpi_history(complaints: DataFrame, employees: DataFrame, files: DataFrame, r
         F.sum("n_dated").alias("n_dated"),
         F.sum("s_days").alias("s_days"),
     )
-    versions = owner_versions(groups, _employee_keys(employees, files, runs))
+    versions = owner_versions(groups, _employee_keys(emps))
     dept_iv = versions.select(
         "owner_department", F.col("start_pos").alias("lo"), F.coalesce("end_pos", F.lit(last_pos)).alias("hi")
     ).where(F.col("lo") <= F.col("hi"))
