@@ -54,3 +54,31 @@ def materialize(df: DataFrame, tag: str = "step") -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/ticketlake-{tag}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new ``<folder>/attempt=<id>`` and return its path.
+
+    Nothing existing is replaced: a retried step writes a second attempt,
+    and readers take one completed attempt (with Spark's ``_SUCCESS``
+    marker) per folder, see :func:`completed_attempts`."""
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    return path
+
+
+def completed_attempts(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """One completed attempt path per ``<root>/<prefix>*`` folder."""
+    paths = []
+    for name in sorted(list_names(spark, root)):
+        if not name.startswith(prefix):
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        done = [
+            a
+            for a in sorted(list_names(spark, folder))
+            if a.startswith("attempt=") and path_exists(spark, f"{folder}/{a}/_SUCCESS")
+        ]
+        if done:
+            paths.append(f"{folder}/{done[-1]}")
+    return paths

@@ -3,9 +3,10 @@
 ``readStream`` over the landing folder finds files not read before (the
 checkpoint records them) and hands each micro-batch to ``foreachBatch``.
 A batch's files are split into lines, parsed by header name and written
-to ``<bronze>/batch=<id>``, overwriting only that batch's own folder, so
-a batch retried after a failure or restart replaces its partial output
-instead of duplicating it. Malformed lines are kept in bronze (their bad
+to a new ``<bronze>/batch=<id>/attempt=<n>`` folder. Nothing is ever
+replaced: a batch retried after a failure or restart writes another
+attempt with the same content, and readers take one completed attempt
+per batch, so retries neither lose nor duplicate rows. Malformed lines are kept in bronze (their bad
 fields NULL) and, when asked, also written to a quarantine table.
 
 A file is read once, as it is at that moment; lines appended to it later
@@ -16,10 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.plans.storage import path_exists
+from ticketlake.plans.storage import completed_attempts, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.sources.schemas import COMPLAINT_FIELDS
 
@@ -84,9 +85,10 @@ def bronze_schema_df(spark: SparkSession) -> DataFrame:
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The bronze table written so far (empty when nothing was ingested)."""
-    if not path_exists(spark, bronze_path):
+    paths = completed_attempts(spark, bronze_path, "batch=")
+    if not paths:
         return bronze_schema_df(spark)
-    return spark.read.parquet(bronze_path).select(*BRONZE_COLUMNS)
+    return spark.read.parquet(*paths).select(*BRONZE_COLUMNS)
 
 
 def ingest_complaints(
@@ -118,13 +120,12 @@ def ingest_complaints(
         try:
             lines = L.lines_of_files(batch)
             layouts = L.header_layouts(lines)
-            out = to_bronze(lines, layouts, run_ts)
-            out.write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
+            obs = Observation(f"bronze-{batch_id}")
+            out = to_bronze(lines, layouts, run_ts).observe(obs, F.count(F.lit(1)).alias("rows"))
+            write_attempt(out, f"{bronze_path}/batch={batch_id}")
             if quarantine_path is not None:
-                quarantine(lines, layouts).write.mode("overwrite").parquet(
-                    f"{quarantine_path}/batch={batch_id}"
-                )
-            added[batch_id] = spark.read.parquet(f"{bronze_path}/batch={batch_id}").count()
+                write_attempt(quarantine(lines, layouts), f"{quarantine_path}/batch={batch_id}")
+            added[batch_id] = int(obs.get["rows"])
         finally:
             batch.unpersist()
 
@@ -144,9 +145,10 @@ def ingest_complaints(
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
+    paths = completed_attempts(spark, path, "batch=")
+    if not paths:
         return spark.createDataFrame([], "landing_file string, line_no int, reason string, raw_line string")
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    return spark.read.parquet(*paths).select(*QUARANTINE_COLUMNS)
 
 
 def load_employees(spark: SparkSession, folder: str, run_ts) -> DataFrame:
