@@ -101,16 +101,15 @@ def repeat_complaints(complaints: DataFrame, window_days: int = 7) -> DataFrame:
     # Runs of repeats inside a month: the repeats after each non-repeat
     # (island 0 is the month's leading run, continuing the previous month).
     islands = flagged.groupBy("customer", "m", "_breaks").agg(F.count_if("rep").alias("_r"))
-    months = islands.groupBy("customer", "m").agg(
+    # Every island after the first starts with one non-repeat, so a month's
+    # tickets are its repeats plus its number of non-repeats.
+    seg = islands.groupBy("customer", "m").agg(
         F.max("_r").alias("inner"),
         F.max("_breaks").alias("_last_island"),
         F.sum(F.when(F.col("_breaks") == 0, F.col("_r")).otherwise(0)).alias("prefix"),
         F.max_by("_r", "_breaks").alias("suffix"),
-    )
-    counts = flagged.groupBy("customer", "m").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("rep").alias("repeats")
-    )
-    seg = months.join(counts, ["customer", "m"]).withColumn("breaking", F.col("_last_island") > 0)
+        F.sum("_r").alias("repeats"),
+    ).withColumn("n", F.col("repeats") + F.col("_last_island")).withColumn("breaking", F.col("_last_island") > 0)
     seg = seg.withColumn(
         "_chain", F.sum(F.col("breaking").cast("int")).over(per_month.rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -127,7 +126,7 @@ def repeat_complaints(complaints: DataFrame, window_days: int = 7) -> DataFrame:
     longest = seg.select("customer", F.col("inner").alias("_run")).unionByName(crossing).groupBy("customer").agg(
         F.max("_run").cast("int").alias("max_streak")
     )
-    totals = counts.groupBy("customer").agg(F.sum("n").alias("tickets"), F.sum("repeats").alias("repeats"))
+    totals = seg.groupBy("customer").agg(F.sum("n").alias("tickets"), F.sum("repeats").alias("repeats"))
     return (
         totals.where(F.col("tickets") >= 2)
         .join(longest, "customer")
