@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
+from ticketlake.plans.storage import materialize
 
 
 def department_spread(with_owners: DataFrame) -> DataFrame:
@@ -113,6 +114,8 @@ def repeat_complaints(complaints: DataFrame, window_days: int = 7) -> DataFrame:
     seg = seg.withColumn(
         "_chain", F.sum(F.col("breaking").cast("int")).over(per_month.rowsBetween(Window.unboundedPreceding, 0))
     )
+    # One row per customer and month, read by four steps below: write it once.
+    seg = materialize(seg, "repeat-months")
     # A run crossing months: the suffix of a breaking month, every month
     # after it made only of repeats, and the prefix of the next breaking month.
     chain = seg.groupBy("customer", "_chain").agg(
