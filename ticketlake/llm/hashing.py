@@ -7,8 +7,11 @@ polynomial over its bytes, so one pass over a buffer hashes all its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 & ~7 | 5
 SLICE = 1 << 20
@@ -119,3 +122,14 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each word, the number of its text."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def in_pieces(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each piece take about `size` bytes; a longer text comes alone."""
+    for batch in batches:
+        done = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)) + np.arange(batch.num_rows) * 64
+        a = 0
+        while a < batch.num_rows:
+            b = max(a + 1, int(np.searchsorted(done, (done[a - 1] if a else 0) + size)))
+            yield batch.slice(a, b - a)
+            a = b
