@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake.llm.hashing import NOT_ALPHANUMERIC, buffers, byte_values, in_pieces, ngrams, whole, words
+from ticketlake.llm.rounds import other_columns
 
 VALUES = byte_values(NOT_ALPHANUMERIC, fold_case=True)
 SHINGLE = 3
@@ -84,7 +86,7 @@ def shingle_counts(docs: DataFrame, windows: Windows) -> dict[tuple[int, int], i
 
 
 def look_up(found: DataFrame, windows: Windows) -> DataFrame:
-    """Add the places and items of one pass to (doc_id, text, hit, items)."""
+    """Add the places and items of one pass to (row, text, hit, items)."""
     shared = found.sparkSession.sparkContext.broadcast(windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,9 +109,10 @@ def look_up(found: DataFrame, windows: Windows) -> DataFrame:
                             items[doc] |= own.items_of[text]
             hits = [hit[a:b].tobytes() if items[k] else None for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True))]
             new = {"n_words": pa.array(np.diff(offsets)), "hit": pa.array(hits, pa.binary()), "items": pa.array([sorted(x) for x in items], pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], *new.values()], names=["doc_id", "text", *new])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], *new.values()], names=["row", "text", *new])
 
-    return found.select("doc_id", "text", "hit", "items").mapInArrow(run, "doc_id long, text string, n_words long, hit binary, items array<long>")
+    schema = StructType(found.select("row", "text").schema.fields + StructType.fromDDL("n_words long, hit binary, items array<long>").fields)
+    return found.select("row", "text", "hit", "items").mapInArrow(run, schema)
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -122,11 +125,12 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     ignored; a null text has no words. Items are looked up in passes of at most
     PASS_BYTES of text, so any number will do. Returns a row per input row:
     doc_id, n_words, n_hit, n_items, items (ascending ids), items_sha256 (over
-    the ids as sorted, comma-joined strings) and contaminated.
+    the ids as sorted, comma-joined strings) and contaminated; also the text
+    and, as `row`, the other columns of docs.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
-    found = docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<bigint>").alias("items"))
+    found = docs.select(other_columns(docs), "text", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<bigint>").alias("items"))
     for k in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
         windows = Windows([(r.item_id, r.text) for r in some.collect()], window)
@@ -134,4 +138,4 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
         found = look_up(found, windows)
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     hit = F.coalesce(F.length(F.translate(F.hex("hit"), "0", "")), F.lit(0)).cast("long")
-    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items", F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+    return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items", F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "text", "row")

@@ -13,20 +13,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PAGE_BYTES = 4_000_000
 PACKS = "part int, page long, n long, keys binary, ids binary, extra binary"
 ANSWERS = "round int, page long, part int, found binary"
 
 
-def paged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
-    """(page, id, text) and the number of key ranges, both by the size of all texts."""
-    size, rows = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
+def paged(docs: DataFrame, carried: bool = False) -> tuple[DataFrame, int]:
+    """(page, id, text) and the number of key ranges, both by the size of all texts.
+    If `carried`, also `row`, all other columns of docs."""
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     pages = 1 + ((size or 0) + 64 * rows) // PAGE_BYTES
-    key = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.sha1(F.col(text_col).cast("binary"))))
-    return docs.select(F.pmod(key, F.lit(pages)).alias("page"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), int(pages)
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.sha1(F.col("text").cast("binary"))))
+    rest = [other_columns(docs)] if carried else []
+    return docs.select(F.pmod(key, F.lit(pages)).alias("page"), F.col("doc_id").cast("long").alias("id"), "text", *rest), int(pages)
+
+
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but the text, as the struct `row`."""
+    return F.struct(*[docs[x] for x in docs.columns if x != "text"]).alias("row")
+
+
+def with_row(schema: str, docs: DataFrame) -> StructType:
+    return StructType.fromDDL(schema).add(docs.select(other_columns(docs)).schema["row"])
 
 
 def in_order(page: pa.Table) -> pa.Table:
@@ -83,7 +95,7 @@ def next_question(pages: DataFrame, answers: DataFrame, ask: Callable[[int, pa.T
     return with_answers(pages, answers, lambda number, page, found: table(list(ask(number, page, found)), PACK_SCHEMA), PACKS)
 
 
-def with_answers(pages: DataFrame, answers: DataFrame, work: Callable[[int, pa.Table, dict], pa.Table], schema: str) -> DataFrame:
+def with_answers(pages: DataFrame, answers: DataFrame, work: Callable[[int, pa.Table, dict], pa.Table], schema: str | StructType) -> DataFrame:
     """work gets a page and, by round, the answers in sending order."""
 
     def run(page: pa.Table, said: pa.Table) -> pa.Table:

@@ -187,7 +187,15 @@ class Page:
         return self.first[self.order[said == EARLIEST]], self.part[said == EARLIEST]
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -> DataFrame:
+def whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The marks, extended so that no UTF-8 character is cut."""
+    character = np.cumsum(data & 0xC0 != 0x80)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[character[gone]] = True
+    return cut[character]
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, as_rows: bool = False) -> DataFrame:
     """Remove each byte covered by a `length`-byte string that also starts earlier.
 
     docs has doc_id and text; other columns are ignored. Texts are taken as
@@ -196,11 +204,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
     judged on the input. Rows without id come last; rows that share an id are
     told apart by text or place. Returns a row per input row: doc_id, n_bytes,
     n_removed, n_spans (maximal removed runs), kept (the remaining bytes) and
-    its kept_sha256.
+    its kept_sha256. With `as_rows`, removal takes whole characters, so that
+    `kept` is text, and `row` holds the other columns of docs.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    pages, parts = rounds.paged(docs)
+    pages, parts = rounds.paged(docs, as_rows)
 
     def send_seeds(number: int, table: pa.Table) -> Iterator[dict]:
         page = Page(table, length, parts)
@@ -231,6 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
             np.add.at(marks, at, 1)
             np.add.at(marks, at + length, -1)
         gone = np.cumsum(marks[:-1]) > 0
+        gone = whole_characters(gone, page.data) if as_rows else gone
         rows: dict[str, list] = {k: [] for k in RESULT_SCHEMA.names}
         for a, b in zip(page.offsets[:-1].tolist(), page.offsets[1:].tolist(), strict=True):
             own = gone[a:b]
@@ -241,8 +251,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
             rows["kept"].append(kept if with_text else None)
             rows["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
         rows["doc_id"] = table["id"].to_pylist()
-        return pa.Table.from_pydict(rows, RESULT_SCHEMA)
+        found = pa.Table.from_pydict(rows, RESULT_SCHEMA)
+        return found.append_column("row", table["row"]) if as_rows else found
 
     seeds = rounds.answer(rounds.first_question(pages, send_seeds), 0, judge_seeds, 4)
     texts = rounds.answer(rounds.next_question(pages, seeds, send_texts), 1, lambda packs, sizes: judge_texts(packs, sizes, length), 4)
-    return rounds.with_answers(pages, seeds.union(texts), finish, RESULT)
+    return rounds.with_answers(pages, seeds.union(texts), finish, rounds.with_row(RESULT, docs) if as_rows else RESULT)
