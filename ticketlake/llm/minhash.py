@@ -65,12 +65,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (same / BINS - chance) / (1 - chance))
 
 
-def with_next(docs: DataFrame, column: str) -> DataFrame:
-    """Add `next`: the column's value in the row with the next smaller doc_id; after the last row comes the first.
+def in_slices(docs: DataFrame) -> DataFrame:
+    """Deal (doc_id, text) into slices of the range of ids, the largest first.
 
-    Rows without id come last, and rows with equal ids by the column. They are
-    dealt into slices of the range of ids, and the first row of each filled
-    slice is lent to the one before, so no task orders all rows.
+    The first row of each filled slice is also lent to the one before, and the
+    very first to the last, so that each row finds the next in its own slice
+    and no task orders all rows. Rows without id are the last slice.
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -80,10 +80,9 @@ def with_next(docs: DataFrame, column: str) -> DataFrame:
     heads = docs.groupBy("slice").agg(F.max("doc_id").alias("doc_id")).orderBy("slice").collect()  # a row per slice
     lent = [(h.slice, h.doc_id, heads[k - 1].slice) for k, h in enumerate(heads)]
     lent = F.broadcast(spark.createDataFrame(lent, "_own int, _id long, _slice int"))
-    first = docs.join(lent, (F.col("slice") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_id"))).groupBy("doc_id", "_slice").agg(F.min(column).alias(column))
-    rows = docs.withColumn("lent", F.lit(False)).unionByName(first.withColumnRenamed("_slice", "slice").withColumn("lent", F.lit(True)), allowMissingColumns=True)
-    order = Window.partitionBy("slice").orderBy("lent", F.desc_nulls_last("doc_id"), column)
-    return rows.withColumn("next", F.lead(column).over(order)).where("not lent").drop("slice", "lent")
+    first = docs.join(lent, (F.col("slice") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_id"))).groupBy("doc_id", "_slice").agg(F.min("text").alias("text"))
+    first = first.select("doc_id", "text", F.col("_slice").alias("slice"), F.lit(True).alias("lent"))
+    return docs.select("doc_id", "text", "slice", F.lit(False).alias("lent")).union(first)
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -92,15 +91,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     docs has doc_id and text; other columns are ignored. Null texts count as
     empty. For n code points, the last n // 2 are replaced by the first as many
     (or all) of the document with the next smaller doc_id; the last document is
-    followed by the first. Returns a row per input row: doc_id, n_chars,
+    followed by the first; rows with equal ids go by text. Returns a row per input row: doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, and near_edited and
     near_next, the likeness to the edited text and to the next document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.struct("text", fingerprint(F.col("text")).alias("print")).alias("own"))
+    own = F.struct("text", fingerprint(F.col("text")).alias("print")).alias("own")
+    order = Window.partitionBy("slice").orderBy("lent", F.desc_nulls_last("doc_id"), "own.text")
+    texts = in_slices(texts).select("doc_id", "slice", "lent", own).withColumn("next", F.lead("own").over(order)).where("not lent")
     half = F.floor(F.length("own.text") / 2).cast("int")
     edited = F.concat(F.substr("own.text", F.lit(1), F.length("own.text") - half), F.substr("next.text", F.lit(1), half))
-    found = with_next(texts, "own").select("doc_id", F.length("own.text").cast("long").alias("n_chars"), F.col("own.print").alias("fingerprint"), F.col("next.print").alias("next"), edited.alias("edited"))
+    found = texts.select("doc_id", F.length("own.text").cast("long").alias("n_chars"), F.col("own.print").alias("fingerprint"), F.col("next.print").alias("next"), edited.alias("edited"))
     found = found.select("*", fingerprint(F.col("edited")).alias("edited_fingerprint"))
     return found.select(
         "doc_id",
