@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
 Merging always takes the pair of the lowest rank, leftmost first. The queue
-keeps a bucket of positions for each rank, and bitmaps in three levels whose
-lowest set bit leads to the lowest rank that has any. Positions are places in
+keeps a bucket of positions for each rank, and bitmaps in two levels whose
+lowest set bits lead to the lowest rank that has any. Positions are places in
 a linked list of tokens; entries of pairs that have changed since are skipped.
 So a text piece of n bytes takes a number of steps in proportion to n, also
 where the split pattern leaves a very long one.
@@ -24,42 +24,10 @@ from ticketlake.llm.hashing import in_pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 RESULT = "doc_id long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string"
 
 
-class RankQueue:
-    """Positions by rank; pop gives the lowest rank and in it the leftmost position."""
-
-    def __init__(self, ranks: int):
-        self.low, self.middle, self.top = [0] * (ranks // 64 + 1), [0] * (ranks // 4096 + 1), 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self.buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        self.low[rank >> 6] |= 1 << (rank & 63)
-        self.middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self.top |= 1 << (rank >> 12)
-
-    def pop(self) -> tuple[int, int]:
-        a = (self.top & -self.top).bit_length() - 1
-        b = a << 6 | (self.middle[a] & -self.middle[a]).bit_length() - 1
-        rank = b << 6 | (self.low[b] & -self.low[b]).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.low[b] &= self.low[b] - 1
-            if not self.low[b]:
-                self.middle[a] &= self.middle[a] - 1
-                if not self.middle[a]:
-                    self.top &= self.top - 1
-        return rank, position
-
-
 class Encoder(dict):
     """Token ids, packed as little-endian 32-bit integers, by text piece."""
 
@@ -69,7 +37,7 @@ class Encoder(dict):
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, self.ranks))
-        self.queue = RankQueue(len(self.tokens))
+        self.filled = [0] * (len(self.tokens) // 256 + 1)  # a bit for each rank that has positions
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def __missing__(self, piece: str) -> bytes:
@@ -81,33 +49,51 @@ class Encoder(dict):
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
-        ranks, queue, longest = self.ranks, self.queue, self.longest
-        if (whole := ranks.get(piece)) is not None:
+        rank_of, filled, longest = self.ranks.get, self.filled, self.longest
+        if (whole := rank_of(piece)) is not None:
             return [whole]
-        n = len(piece)
+        n, groups = len(piece), 0  # groups: a bit for each number in `filled` that isn't 0
         after, before = list(range(1, n + 1)), list(range(-1, n))
-        pairs = [ranks.get(piece[i : i + 2], -1) for i in range(n)]
-        pairs[-1] = -1
+        pairs = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)]
+        pairs.append(-1)
+        buckets: dict[int, list[int]] = {}
         for i, rank in enumerate(pairs):
-            if rank >= 0:
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
+            if rank in buckets:
+                buckets[rank].append(i)
+            elif rank >= 0:
+                buckets[rank] = [i]
+                filled[rank >> 8] |= 1 << (rank & 255)
+                groups |= 1 << (rank >> 8)
+        while groups:
+            group = (groups & -groups).bit_length() - 1
+            bits = filled[group]
+            rank = group << 8 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                filled[group] = bits = bits & (bits - 1)
+                if not bits:
+                    groups &= groups - 1
             if pairs[i] != rank:
-                continue
+                continue  # one of the pair's tokens has been merged since
             j = after[i]
             end = after[i] = after[j]
             before[end] = i
             pairs[j] = -1
             for k, to in ((i, after[end] if end < n else 0), (before[i], end)):
-                if k >= 0:
-                    rank = ranks.get(piece[k:to], -1) if 0 < to - k <= longest else -1
-                    pairs[k] = rank
-                    if rank >= 0:
-                        queue.push(rank, k)
+                if k < 0:
+                    continue
+                pairs[k] = rank = rank_of(piece[k:to], -1) if 0 < to - k <= longest else -1
+                if rank in buckets:
+                    heappush(buckets[rank], k)
+                elif rank >= 0:
+                    buckets[rank] = [k]
+                    filled[rank >> 8] |= 1 << (rank & 255)
+                    groups |= 1 << (rank >> 8)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(rank_of(piece[i : after[i]]))
             i = after[i]
         return ids
 
