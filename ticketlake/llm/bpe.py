@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from ticketlake.llm.hashing import in_pieces
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 600_000
+#: Distinct pieces whose ids a Python worker remembers before it starts anew.
+REMEMBERED = 800_000
 RESULT = "doc_id long, n_tokens long, ids array<int>, ids_sha256 string, decoded_sha256 string"
 
 
@@ -104,6 +105,12 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(rank_file: bytes) -> Encoder:
+    """The worker's encoder, with what earlier tasks have left in it."""
+    return Encoder(rank_file)
+
+
 def encode_texts(docs: DataFrame, rank_file: str, with_ids: bool = True) -> DataFrame:
     """Token ids of each text, and digests of the ids and of what they decode to.
 
@@ -118,7 +125,7 @@ def encode_texts(docs: DataFrame, rank_file: str, with_ids: bool = True) -> Data
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = encoder_of(ranks.value)
         for batch in in_pieces(batches):
             packed = [encoder.encode(x or "") for x in batch["text"].to_pylist()]
             counts = np.array([len(x) // 4 for x in packed], np.int64)
