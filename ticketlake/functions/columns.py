@@ -115,6 +115,7 @@ def norm_text(c: str | Column) -> Column:
     return F.lower(strip_ws(c))
 
 
-def count_distinct_nonnull(c: str | Column) -> Column:
-    """Exact number of distinct non-NULL values."""
-    return F.count_distinct(col(c))
+def wall_clock(t: _dt.datetime | Column) -> Column:
+    """A wall-clock time without zone. Python times go in as text: as timestamps
+    they would shift where the process and the session have different zones."""
+    return (t if isinstance(t, Column) else F.lit(t.isoformat(sep=" "))).cast("timestamp_ntz")

@@ -72,7 +72,7 @@ def top_customers_by_complaints(
 def executive_dashboard(
     spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, run_ts=None
 ) -> DataFrame:
-    ts = T.latest_run_ts(spark, root) if run_ts is None else F.lit(run_ts)
+    ts = T.latest_run_ts(spark, root) if run_ts is None else C.wall_clock(run_ts)
     return gold.executive_dashboard(
         spark,
         T.complaints(spark, root),

@@ -159,18 +159,17 @@ def name_variants(complaints: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(complaints: DataFrame, support: float = 0.01) -> DataFrame:
+def heavy_hitters(complaints: DataFrame, support: float = 0.01, tracked: int = 16_384) -> DataFrame:
     """Customers holding at least ``support`` of all rows.
 
-    Counts are combined map-side per task, so the shuffle carries one
-    partial count per customer per task and no group is gathered in one
-    place; the threshold compares with the total row count through a
-    scalar subquery. Counts are exact, which is within any error bound.
+    One pass with a frequent-items sketch of at most ``tracked`` customers per
+    task, in the same aggregate as the row count. At most 1 / ``support``
+    customers can qualify; twice as many are asked for, so none is cut.
     """
-    total = complaints.agg(F.count(F.lit(1))).scalar()
+    top = F.expr(f"approx_top_k(CompanyName, {int(2 / support)}, {tracked})")
+    found = complaints.select("CompanyName").agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        complaints.where(F.col("CompanyName").isNotNull())
-        .groupBy(F.col("CompanyName").alias("customer"))
-        .agg(F.count(F.lit(1)).alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= F.lit(support) * total)
+        found.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(support) * F.col("total")))
+        .select(F.col("item").alias("customer"), F.col("count").alias("estimated_rows"))
     )

@@ -240,7 +240,7 @@ def relabel_impact(complaints: DataFrame, employees: DataFrame, files: DataFrame
     )
 
     def labels(t) -> Column:
-        vals = F.array_sort(F.collect_set(F.when(F.col("landed_at") <= F.lit(t), dept)))
+        vals = F.array_sort(F.collect_set(F.when(F.col("landed_at") <= C.wall_clock(t), dept)))
         return F.when(F.size(vals) > 0, F.array_join(vals, "|"))
 
     per_user = enriched.groupBy("username").agg(labels(t1).alias("_d1"), labels(t2).alias("_d2"))

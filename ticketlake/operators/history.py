@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
-from ticketlake.operators.runs import broadcast_if_small, first_run_at_or_after, ordered_runs
+from ticketlake.operators.runs import first_run_at_or_after, ordered_runs
 from ticketlake.plans.storage import materialize
 
 NOT_PRESENT = "NOT_PRESENT"
@@ -98,7 +98,7 @@ def _bucket_intervals(df: DataFrame, runs: DataFrame, start: str) -> DataFrame:
     throughout."""
     pos = _positions(runs)
     bounds = pos.agg(F.min("as_of").alias("_amin"), F.max("as_of").alias("_amax"), F.max("pos").alias("_pmax"))
-    lookup = broadcast_if_small(_day_lookup(runs))
+    lookup = _day_lookup(runs)
     amin, amax, pmax = (bounds.select(c).scalar() for c in ("_amin", "_amax", "_pmax"))
 
     specs = []
@@ -168,7 +168,11 @@ def sweep(intervals: DataFrame, keys: list[str], measures: list[str], last_pos:
 
 
 def _merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Union of the [lo, hi] intervals of each key group (adjacent ones join)."""
+    """Union of the [lo, hi] intervals of each key group (adjacent ones join).
+
+    Of intervals with the same ``lo`` only the longest counts; dropping the rest
+    first leaves a group at most one row per run position."""
+    df = df.groupBy(*keys, "lo").agg(F.max("hi").alias("hi"))
     w = Window.partitionBy(*keys).orderBy("lo", "hi")
     reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
     islands = df.select(*keys, "lo", "hi").withColumn(
@@ -208,7 +212,7 @@ def owner_versions(complaints: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _with_pos(df: DataFrame, runs: DataFrame, col: str, out: str) -> DataFrame:
     p = _positions(runs).select(F.col("run_id").alias("_rid"), F.col("pos").alias(out))
-    return df.join(broadcast_if_small(p), F.col(col) == F.col("_rid")).drop("_rid")
+    return df.join(p, F.col(col) == F.col("_rid")).drop("_rid")
 
 
 def _arrived_rows(complaints: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:

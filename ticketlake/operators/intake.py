@@ -152,6 +152,7 @@ def oldest_open_top_k(categorized: DataFrame, k: int = 100) -> DataFrame:
         F.col("TaskListItemID").asc_nulls_last(),
         F.col("CompanyName").asc_nulls_last(),
         F.col("AssignedUserName").asc_nulls_last(),
+        F.col("TaskListItemCreated"),
     ]
     top = categorized.where(F.col("days_open").isNotNull()).orderBy(*order).limit(k)
     return (

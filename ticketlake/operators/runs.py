@@ -4,8 +4,8 @@ A run sees everything that landed at or before its ``run_ts``. Looking up
 "the first run at or after time t" is a range join; it is done as an
 equi-join on the calendar day plus a filter, against a table with one
 row per (run, day it covers). That table's size is bounded by the
-calendar (runs times days between runs), not by the data, and it is
-broadcast only after its row count has been checked.
+calendar (runs times days between runs), not by the data; Spark
+broadcasts it when its real size allows.
 """
 
 from __future__ import annotations
@@ -13,16 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table (runs x covered days) that is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its counted size is at most ``max_rows``;
-    otherwise leave the join strategy to Spark (shuffle join)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def ordered_runs(runs: DataFrame) -> DataFrame:
     """Runs with ``idx`` 1..R in run_ts order and the previous run's fields."""
     w = Window.orderBy("run_ts", "run_id")
@@ -62,7 +52,6 @@ def first_run_at_or_after(
         F.col("run_ts").alias(f"{prefix}_run_ts"),
         F.col("as_of").alias(f"{prefix}_as_of"),
     )
-    days = broadcast_if_small(days)
     first_day = runs.agg(F.min(F.col("run_ts").cast("date"))).scalar()
     left = df.withColumn("_t", t).withColumn("_day", F.greatest(F.col("_t").cast("date"), first_day))
     joined = left.join(

@@ -6,6 +6,7 @@ they work for any URI the cluster can read, not just local paths.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    When the session names none, a work folder below the session's
-    warehouse directory (the cluster's shared table storage) is registered
-    as the checkpoint folder and used."""
+    When a session on a single machine names none, a work folder below its
+    warehouse directory is used; on a cluster that is an error, as executors
+    might each write to a disk of their own."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     d = f"{warehouse.rstrip('/')}/_ticketlake_work"
     spark.sparkContext.setCheckpointDir(d)
@@ -49,9 +52,12 @@ def materialize(df: DataFrame, tag: str = "step") -> DataFrame:
     This cuts the lineage like ``checkpoint()`` does, but the result is a
     file relation with real size statistics, so joins planned on it are
     sized correctly (a checkpointed RDD has none, and estimates over many
-    joined checkpoints grow without bound)."""
+    joined checkpoints grow without bound). The folder goes when the session's
+    process ends."""
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/ticketlake-{tag}-{uuid.uuid4().hex}"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -12,17 +12,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMPLAINT_COLUMNS = (
-    "TaskListItemID",
-    "CompanyName",
-    "TaskListItemCreated",
-    "LastUpdateDateTime",
-    "AssignedUserName",
-    "Channel",
-    "ComplaintSummary",
-)
-EMPLOYEE_COLUMNS = ("EMP_ID", "EMP_SORT_NAME", "EMP_EMAIL_ADR", "EMP_CLASS_7", "EMP_MGR_ID")
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlake.functions.columns import wall_clock
 from ticketlake.plans.storage import completed_attempts, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.sources.schemas import COMPLAINT_FIELDS
@@ -27,9 +28,9 @@ from ticketlake.sources.schemas import COMPLAINT_FIELDS
 BRONZE_COLUMNS = [*COMPLAINT_FIELDS, "ingestion_time", "source_file"]
 QUARANTINE_COLUMNS = ["landing_file", "line_no", "reason", "raw_line"]
 
-# A file older than this (relative to the newest seen) would be skipped by
-# the file source; landing folders keep history, so allow ten years.
-MAX_FILE_AGE = "3650d"
+# The file source skips files older than this, seen from the newest; no file
+# is to be skipped, so it is longer than any file system's time range.
+MAX_FILE_AGE = "3650000d"
 
 
 def landing_file_of(source_file: str | Column) -> Column:
@@ -43,7 +44,7 @@ def to_bronze(lines: DataFrame, layouts: list[str], run_ts) -> DataFrame:
     parsed = L.split_fields(lines, list(COMPLAINT_FIELDS), layouts)
     return parsed.select(
         *L.typed(F.col("_f"), COMPLAINT_FIELDS),
-        F.lit(run_ts).cast("timestamp_ntz").alias("ingestion_time"),
+        wall_clock(run_ts).alias("ingestion_time"),
         "source_file",
     )
 
@@ -161,7 +162,7 @@ def load_employees(spark: SparkSession, folder: str, run_ts) -> DataFrame:
     parsed = L.split_fields(lines, list(EMPLOYEE_FIELDS), layouts)
     return parsed.select(
         *L.typed(F.col("_f"), EMPLOYEE_FIELDS),
-        F.lit(run_ts).cast("timestamp_ntz").alias("ingestion_time"),
+        wall_clock(run_ts).alias("ingestion_time"),
     )
 
 
@@ -176,7 +177,7 @@ def file_audit(bronze: DataFrame, manifest: DataFrame, run_ts) -> DataFrame:
         F.count_if(F.col("AssignedUserName").isNull()).alias("null_assignee_rows"),
     )
     files = manifest.where(
-        (F.col("folder") == "complaints") & (F.col("landed_at") <= F.lit(run_ts).cast("timestamp_ntz"))
+        (F.col("folder") == "complaints") & (F.col("landed_at") <= wall_clock(run_ts))
     ).select("file_name", "landed_at")
     z = F.lit(0).cast("bigint")
     return files.join(per, "file_name", "left").select(
