@@ -74,17 +74,13 @@ def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
 
 
 def completed_attempts(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """One completed attempt path per ``<root>/<prefix>*`` folder."""
-    paths = []
-    for name in sorted(list_names(spark, root)):
-        if not name.startswith(prefix):
-            continue
-        folder = f"{root.rstrip('/')}/{name}"
-        done = [
-            a
-            for a in sorted(list_names(spark, folder))
-            if a.startswith("attempt=") and path_exists(spark, f"{folder}/{a}/_SUCCESS")
-        ]
-        if done:
-            paths.append(f"{folder}/{done[-1]}")
-    return paths
+    """One completed attempt path per ``<root>/<prefix>*`` folder, found in one listing."""
+    jvm = spark.sparkContext._jvm
+    literal = re.sub(r"([\\\[\]{}*?])", r"\\\1", root.rstrip("/"))
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{literal}/{prefix}*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = {}
+    for marker in sorted(str(found.getPath()) for found in fs.globStatus(pattern) or []):
+        folder, attempt, _ = marker.rsplit("/", 2)
+        done[folder] = f"{folder}/{attempt}"
+    return list(done.values())

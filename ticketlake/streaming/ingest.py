@@ -2,11 +2,11 @@
 
 ``readStream`` over the landing folder finds files not read before (the
 checkpoint records them) and hands each micro-batch to ``foreachBatch``.
-A batch's files are split into lines, parsed by header name and written
-to a new ``<bronze>/batch=<id>/attempt=<n>`` folder. Nothing is ever
-replaced: a batch retried after a failure or restart writes another
-attempt with the same content, and readers take one completed attempt
-per batch, so retries neither lose nor duplicate rows. Malformed lines are kept in bronze (their bad
+A batch's lines are parsed by header name and written to a new
+``<bronze>/batch=<id>/attempt=<n>`` folder. Nothing is ever replaced: a batch
+retried after a failure or restart writes another attempt with the same
+content, and readers take one completed attempt per batch, so retries neither
+lose nor duplicate rows. Malformed lines are kept in bronze (their bad
 fields NULL) and, when asked, also written to a quarantine table.
 
 A file is read once, as it is at that moment; lines appended to it later
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from ticketlake.functions.columns import wall_clock
 from ticketlake.plans.storage import completed_attempts, write_attempt
 from ticketlake.sources import landing as L
-from ticketlake.sources.schemas import COMPLAINT_FIELDS
+from ticketlake.sources.schemas import COMPLAINT_FIELDS, EMPLOYEE_FIELDS
 
-BRONZE_COLUMNS = [*COMPLAINT_FIELDS, "ingestion_time", "source_file"]
-QUARANTINE_COLUMNS = ["landing_file", "line_no", "reason", "raw_line"]
 
 # The file source skips files older than this, seen from the newest; no file
 # is to be skipped, so it is longer than any file system's time range.
@@ -39,57 +37,46 @@ def landing_file_of(source_file: str | Column) -> Column:
     return F.regexp_extract(c, r"([^/]+/[^/]+)$", 1)
 
 
-def to_bronze(lines: DataFrame, layouts: list[str], run_ts) -> DataFrame:
-    """Bronze rows from parsed lines: typed complaint columns, load time and file."""
-    parsed = L.split_fields(lines, list(COMPLAINT_FIELDS), layouts)
-    return parsed.select(
-        *L.typed(F.col("_f"), COMPLAINT_FIELDS),
-        wall_clock(run_ts).alias("ingestion_time"),
-        "source_file",
-    )
+def to_bronze(lines: DataFrame, run_ts) -> DataFrame:
+    """Bronze rows from numbered lines: typed complaint columns, load time, file,
+    and whatever other columns the file has."""
+    parsed = L.split_fields(lines, list(COMPLAINT_FIELDS)).withColumn("ingestion_time", wall_clock(run_ts))
+    return parsed.selectExpr(*L.typed(COMPLAINT_FIELDS), "ingestion_time", "source_file", "other_columns")
 
 
-def quarantine(lines: DataFrame, layouts: list[str]) -> DataFrame:
+def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that do not parse cleanly under their header, with the first reason:
     'field_count', 'bad_id' or 'bad_timestamp'."""
-    parsed = L.split_fields(lines, list(COMPLAINT_FIELDS), layouts)
-    f = F.col("_f")
-    header_fields = F.size(F.split("header", ",", -1))
-    reason = (
-        F.when(L.field_count("line") != header_fields, F.lit("field_count"))
-        .when(~L.valid_bigint(f.getField("TaskListItemID")), F.lit("bad_id"))
-        .when(
-            ~(
-                L.valid_timestamp(f.getField("TaskListItemCreated"))
-                & L.valid_timestamp(f.getField("LastUpdateDateTime"))
-            ),
-            F.lit("bad_timestamp"),
-        )
-    )
-    return (
-        parsed.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            landing_file_of("source_file").alias("landing_file"),
-            "line_no",
-            "reason",
-            F.col("line").alias("raw_line"),
-        )
+    times = [L.invalid(name, kind) for name, kind in COMPLAINT_FIELDS.items() if kind == "timestamp"]
+    reason = f"""case when n_fields != size(names) then 'field_count'
+        when {L.invalid("TaskListItemID", "bigint")} then 'bad_id'
+        when {" or ".join(times)} then 'bad_timestamp' end as reason"""
+    parsed = L.split_fields(lines, list(COMPLAINT_FIELDS)).selectExpr("*", reason)
+    return parsed.where("reason is not null").select(
+        landing_file_of("source_file").alias("landing_file"), "line_no", "reason", F.col("line").alias("raw_line")
     )
 
 
-def bronze_schema_df(spark: SparkSession) -> DataFrame:
-    types = {"bigint": "bigint", "timestamp": "timestamp_ntz", "string": "string"}
-    ddl = ", ".join(f"{n} {types[t]}" for n, t in COMPLAINT_FIELDS.items())
-    return spark.createDataFrame([], f"{ddl}, ingestion_time timestamp_ntz, source_file string")
+BRONZE_SCHEMA = (
+    ", ".join(f"{n} {'timestamp_ntz' if t == 'timestamp' else t}" for n, t in COMPLAINT_FIELDS.items())
+    + ", ingestion_time timestamp_ntz, source_file string, other_columns map<string, string>"
+)
+QUARANTINE_SCHEMA = "landing_file string, line_no int, reason string, raw_line string"
+
+
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    paths = completed_attempts(spark, path, "batch=")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The bronze table written so far (empty when nothing was ingested)."""
-    paths = completed_attempts(spark, bronze_path, "batch=")
-    if not paths:
-        return bronze_schema_df(spark)
-    return spark.read.parquet(*paths).select(*BRONZE_COLUMNS)
+    return _read_batches(spark, bronze_path, BRONZE_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines written so far."""
+    return _read_batches(spark, path, QUARANTINE_SCHEMA)
 
 
 def ingest_complaints(
@@ -111,27 +98,19 @@ def ingest_complaints(
     reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    )
     added: dict[int, int] = {}
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            lines = L.lines_of_files(batch)
-            layouts = L.header_layouts(lines)
-            obs = Observation(f"bronze-{batch_id}")
-            out = to_bronze(lines, layouts, run_ts).observe(obs, F.count(F.lit(1)).alias("rows"))
-            write_attempt(out, f"{bronze_path}/batch={batch_id}")
-            if quarantine_path is not None:
-                write_attempt(quarantine(lines, layouts), f"{quarantine_path}/batch={batch_id}")
-            added[batch_id] = int(obs.get["rows"])
-        finally:
-            batch.unpersist()
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        obs = Observation(f"bronze-{batch_id}")
+        out = to_bronze(lines, run_ts).observe(obs, F.count(F.lit(1)).alias("rows"))
+        write_attempt(out, f"{bronze_path}/batch={batch_id}")
+        if quarantine_path is not None:
+            write_attempt(quarantine(lines), f"{quarantine_path}/batch={batch_id}")
+        added[batch_id] = int(obs.get["rows"])
 
     query = (
-        files.writeStream.foreachBatch(write_batch)
+        L.lines_of_files(reader.load(folder))
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -145,25 +124,18 @@ def ingest_complaints(
     return sum(added.values())
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    paths = completed_attempts(spark, path, "batch=")
-    if not paths:
-        return spark.createDataFrame([], "landing_file string, line_no int, reason string, raw_line string")
-    return spark.read.parquet(*paths).select(*QUARANTINE_COLUMNS)
-
-
-def load_employees(spark: SparkSession, folder: str, run_ts) -> DataFrame:
-    """Every line of every directory file in ``folder``, parsed by header
-    name and stamped with the load time; nothing deduplicated or trimmed."""
-    from ticketlake.sources.schemas import EMPLOYEE_FIELDS
-
-    lines = L.read_lines(spark, folder)
-    layouts = L.header_layouts(lines)
-    parsed = L.split_fields(lines, list(EMPLOYEE_FIELDS), layouts)
-    return parsed.select(
-        *L.typed(F.col("_f"), EMPLOYEE_FIELDS),
-        wall_clock(run_ts).alias("ingestion_time"),
-    )
+def to_directory(lines: DataFrame, run_ts) -> DataFrame:
+    """Directory rows from numbered lines, stamped with the load time; nothing
+    deduplicated or trimmed."""
+    parsed = L.split_fields(lines, list(EMPLOYEE_FIELDS)).withColumn("ingestion_time", wall_clock(run_ts))
+    return parsed.selectExpr(*L.typed(EMPLOYEE_FIELDS), "ingestion_time", "other_columns")
+
+
+def load_employees(spark: SparkSession, folder: str, run_ts, table: str) -> DataFrame:
+    """Write every line of every directory file in ``folder`` as a new version
+    of the directory table below ``table``, and return that version."""
+    loaded = to_directory(L.read_lines(spark, folder), run_ts)
+    return spark.read.parquet(write_attempt(loaded, table))
 
 
 def file_audit(bronze: DataFrame, manifest: DataFrame, run_ts) -> DataFrame:
