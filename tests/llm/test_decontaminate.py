@@ -1,6 +1,7 @@
 """Compared with a direct search in small made-up texts."""
 
 import hashlib
+import pickle
 import random
 import re
 
@@ -32,9 +33,9 @@ def expected(docs, items, window):
     return out
 
 
-@pytest.mark.parametrize("pass_bytes", [16_000_000, 1500])
-def test_matches_direct_search(spark, monkeypatch, pass_bytes):
-    monkeypatch.setattr(decontaminate, "PASS_BYTES", pass_bytes)
+@pytest.mark.parametrize("pass_rows", [4_000_000, 250])
+def test_matches_direct_search(spark, monkeypatch, pass_rows):
+    monkeypatch.setattr(decontaminate, "PASS_ROWS", pass_rows)
     rng = random.Random(2)
     text = lambda n: " ".join(rng.choice(["the", "of", "Énd", "a-b", "x1", "lion", "Sea"]) for _ in range(n))
     items = [(i, text(rng.randrange(5, 40))) for i in range(30)] + [(40, None), (41, ""), (42, "Solo"), (43, "two words"), (44, "the solo lion"), (45, "solo")]
@@ -45,6 +46,16 @@ def test_matches_direct_search(spark, monkeypatch, pass_bytes):
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in got.collect()} == expected(docs, items, 10)
 
 
+def test_broadcasts_little_for_each_window(spark, monkeypatch):
+    rng, sizes, share = random.Random(4), [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sizes.append(len(pickle.dumps(value))) or share(self, value))
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(20_000))
+    docs = spark.createDataFrame([(1, text), (2, "w1 w2")], "doc_id long, text string")
+    got = find_items(docs, spark.createDataFrame([(7, text)], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_hit for r in got] == [20_000, 0]
+    assert max(sizes) < 32 * 20_000
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -3,13 +3,15 @@
 A document that holds a window of an item's words holds all its shingles, so
 the rarest of them is the only one it needs to be looked up by. How rare each
 is, is counted over all documents. Where a document has that shingle, the
-window's place follows from it; it must fit into the text, and then all its
-words are compared.
+windows around it are hashed and looked up among those of the items. Windows
+and shingles are tables; only sorted arrays of hashes are broadcast, a bounded
+number at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,44 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.llm.hashing import NOT_ALPHANUMERIC, buffers, byte_values, in_pieces, ngrams, whole, words
+from ticketlake.llm.hashing import NOT_ALPHANUMERIC, buffers, byte_values, in_pieces, ngrams, owners, whole, words
 from ticketlake.llm.rounds import other_columns
+from ticketlake.plans.storage import materialize
 
 VALUES = byte_values(NOT_ALPHANUMERIC, fold_case=True)
 SHINGLE = 3
-#: Item text that is looked up in one pass over the documents, and broadcast for it.
-PASS_BYTES = 16_000_000
-
-
-class Windows:
-    """Distinct word windows of the items of one pass."""
-
-    def __init__(self, items: list[tuple[int, str]], window: int):
-        hashes, offsets = words(*buffers(pa.array([x for _, x in items], pa.string())), VALUES)
-        self.items_of: dict[bytes, set[int]] = {}
-        for (item, _), a, b in zip(items, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            size = min(window, b - a)
-            for k in range(a, b - size + 1) if size else ():
-                self.items_of.setdefault(hashes[k : k + size].tobytes(), set()).add(item)
-        self.texts = sorted(self.items_of)
-        self.shingles = []  # (length, shingle, its place in the window, window)
-        for w, text in enumerate(self.texts):
-            own = np.frombuffer(text, np.uint64)
-            n = min(SHINGLE, len(own))
-            self.shingles += [(n, int(x), k, w) for k, x in enumerate(ngrams(own, n))]
-        self.keys = {n: np.unique(np.array([x for m, x, *_ in self.shingles if m == n], np.uint64)) for n in range(1, SHINGLE + 1)}
-
-    def keep_rarest(self, counts: dict[tuple[int, int], int]) -> None:
-        """Leave each window its rarest shingle only. counts: by length and place in keys."""
-        count = {(n, int(x)): counts.get((n, k), 0) for n, keys in self.keys.items() for k, x in enumerate(keys)}
-        best: dict[int, tuple] = {}
-        for n, x, k, w in self.shingles:
-            best[w] = min(best.get(w, (1 << 62,)), (count[n, x], k, n, x))
-        self.wanted: dict[int, dict[int, list]] = {}
-        for w, (seen, k, n, x) in best.items():
-            if seen:
-                self.wanted.setdefault(n, {}).setdefault(x, []).append((k, w))
-        self.keys = {n: np.array(sorted(x), np.uint64) for n, x in self.wanted.items()}
+#: About how many shingles or windows are broadcast for one pass over the documents.
+PASS_ROWS = 4_000_000
+
+
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """A row for each window of each item: its number of words, their hash, and its shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, 500_000):
+            hashes, offsets = words(*buffers(batch["text"]), VALUES)
+            ids, sizes = batch["item_id"].to_numpy(), np.minimum(np.diff(offsets), window)
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                n, grams = min(SHINGLE, size), ngrams(hashes, size)
+                owner = owners(offsets)[: len(grams)]
+                at = np.flatnonzero(whole(offsets, size, len(grams)) & (sizes[owner] == size))
+                shingles = ngrams(hashes, n)[at[:, None] + np.arange(size - n + 1)]
+                ends = pa.array(np.arange(len(at) + 1) * shingles.shape[1], pa.int32())
+                new = {"item": ids[owner[at]], "length": np.full(len(at), n), "size": np.full(len(at), size), "window": grams[at].view(np.int64)}
+                lists = pa.ListArray.from_arrays(ends, pa.array(shingles.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, new.values()), lists], names=[*new, "shingles"])
+
+    return items.mapInArrow(run, "item long, length long, size long, window long, shingles array<long>")
+
+
+def in_passes(rows: DataFrame) -> Iterator[pa.Table]:
+    """All rows, in parts of about PASS_ROWS."""
+    passes = 1 + rows.count() // PASS_ROWS
+    for k in range(passes):
+        yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(passes)) == k).toArrow()
+
+
+def hashes_of(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
 
 
 def places(hashes: np.ndarray, offsets: np.ndarray, keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,30 +70,50 @@ def places(hashes: np.ndarray, offsets: np.ndarray, keys: np.ndarray, n: int) ->
     return at, which[at]
 
 
-def shingle_counts(docs: DataFrame, windows: Windows) -> dict[tuple[int, int], int]:
-    """Occurrences in all documents of the items' own shingles, so no more than these."""
-    shared = docs.sparkSession.sparkContext.broadcast(windows.keys)
+def shingle_counts(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Occurrences in all documents of each of the distinct (length, shingle) that has any."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {n: np.zeros(len(keys), np.int64) for n, keys in shared.value.items() if len(keys)}
-        for batch in in_pieces(batches):
-            hashes, offsets = words(*buffers(batch["text"]), VALUES)
+    def count(some: pa.Table) -> DataFrame:
+        length, keys = some["length"].to_numpy(), hashes_of(some["shingle"])
+        shared = docs.sparkSession.sparkContext.broadcast({n: np.sort(keys[length == n]) for n in np.unique(length).tolist()})
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = {n: np.zeros(len(keys), np.int64) for n, keys in shared.value.items()}
+            for batch in in_pieces(batches):
+                hashes, offsets = words(*buffers(batch["text"]), VALUES)
+                for n, total in sums.items():
+                    which, seen = np.unique(places(hashes, offsets, shared.value[n], n)[1], return_counts=True)
+                    total[which] += seen
             for n, total in sums.items():
-                total += np.bincount(places(hashes, offsets, shared.value[n], n)[1], minlength=len(total))
-        for n, total in sums.items():
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), n)), pa.array(some), pa.array(total[some])], names=["size", "k", "n"])
+                at = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), n)), pa.array(shared.value[n][at].view(np.int64)), pa.array(total[at])], names=["length", "shingle", "seen"])
 
-    rows = docs.select("text").mapInArrow(run, "size long, k long, n long").groupBy("size", "k").agg(F.sum("n").alias("n"))
-    return {(r.size, r.k): r.n for r in rows.collect()}
+        return docs.select("text").mapInArrow(run, "length long, shingle long, seen long")
 
+    return reduce(DataFrame.union, map(count, in_passes(shingles))).groupBy("length", "shingle").agg(F.sum("seen").alias("seen"))
 
-def look_up(found: DataFrame, windows: Windows) -> DataFrame:
-    """Add the places and items of one pass to (row, text, hit, items)."""
-    shared = found.sparkSession.sparkContext.broadcast(windows)
+
+def rarest_shingles(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The distinct (item, length, size, window) that documents may have, each with its rarest shingle."""
+    single = windows.select("item", "length", "size", "window", F.explode("shingles").alias("shingle"))
+    counts = shingle_counts(docs, materialize(single.select("length", "shingle").distinct(), "shingles"))
+    seen = F.coalesce("seen", F.lit(0))
+    best = single.join(counts, ["length", "shingle"], "left").groupBy("item", "length", "size", "window").agg(F.min(seen).alias("seen"), F.min_by("shingle", seen).alias("shingle"))
+    return best.where("seen > 0").drop("seen")
+
+
+def look_up(found: DataFrame, some: pa.Table) -> DataFrame:
+    """Add the places and items of some windows to (row, text, hit, items)."""
+    length, size, ids = (some[x].to_numpy() for x in ("length", "size", "item"))
+    windows, shingles = hashes_of(some["window"]), hashes_of(some["shingle"])
+    order = np.argsort(windows, kind="stable")
+    index = {}  # by length of shingle: the shingles; by size: the windows in order, and the item of each
+    for n in np.unique(length).tolist():
+        by_size = {m: order[size[order] == m] for m in np.unique(size[length == n]).tolist()}
+        index[n] = np.unique(shingles[length == n]), {m: (windows[at], ids[at]) for m, at in by_size.items()}
+    shared = found.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for batch in in_pieces(batches):
             hashes, offsets = words(*buffers(batch["text"]), VALUES)
             hit = np.zeros(len(hashes), bool)
@@ -98,15 +121,18 @@ def look_up(found: DataFrame, windows: Windows) -> DataFrame:
             for k, x in enumerate(batch["hit"].to_pylist()):
                 if x is not None:
                     hit[offsets[k] : offsets[k + 1]] = np.frombuffer(x, bool)
-            for n, wanted in own.wanted.items():
-                for at, which in zip(*(x.tolist() for x in places(hashes, offsets, own.keys[n], n)), strict=True):
-                    doc = int(np.searchsorted(offsets, at, side="right")) - 1
-                    for before, w in wanted[int(own.keys[n][which])]:
-                        text = own.texts[w]
-                        a, b = at - before, at - before + len(text) // 8
-                        if a >= offsets[doc] and b <= offsets[doc + 1] and hashes[a:b].tobytes() == text:
-                            hit[a:b] = True
-                            items[doc] |= own.items_of[text]
+            for n, (keys, by_size) in shared.value.items():
+                at, _ = places(hashes, offsets, keys, n)
+                for size, (windows, ids) in by_size.items() if len(at) else ():
+                    grams = ngrams(hashes, size)
+                    starts = np.unique(at[:, None] - np.arange(size - n + 1))
+                    starts = starts[(starts >= 0) & (starts < len(grams))]
+                    doc = np.searchsorted(offsets, starts, side="right") - 1
+                    first, last = (np.searchsorted(windows, grams[starts], side=x) for x in ("left", "right"))
+                    same = (first < last) & (starts + size <= offsets[doc + 1])
+                    hit[starts[same][:, None] + np.arange(size)] = True
+                    for k, a, b in np.unique(np.stack([doc[same], first[same], last[same]], 1), axis=0).tolist():
+                        items[k].update(ids[a:b].tolist())
             hits = [hit[a:b].tobytes() if items[k] else None for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True))]
             new = {"n_words": pa.array(np.diff(offsets)), "hit": pa.array(hits, pa.binary()), "items": pa.array([sorted(x) for x in items], pa.list_(pa.int64()))}
             yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], *new.values()], names=["row", "text", *new])
@@ -122,20 +148,17 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     ignored. Words are runs of ASCII letters and digits and of any characters
     beyond ASCII; A-Z count as a-z. A passage is `window` consecutive words of
     an item, or all words of a shorter one. Items without words or id are
-    ignored; a null text has no words. Items are looked up in passes of at most
-    PASS_BYTES of text, so any number will do. Returns a row per input row:
+    ignored; a null text has no words. Windows are looked up in passes of about
+    PASS_ROWS, so any number of items will do. Returns a row per input row:
     doc_id, n_words, n_hit, n_items, items (ascending ids), items_sha256 (over
     the ids as sorted, comma-joined strings) and contaminated; also the text
     and, as `row`, the other columns of docs.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
-    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
     found = docs.select(other_columns(docs), "text", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<bigint>").alias("items"))
-    for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
-        windows = Windows([(r.item_id, r.text) for r in some.collect()], window)
-        windows.keep_rarest(shingle_counts(docs, windows))
-        found = look_up(found, windows)
+    windows = materialize(item_windows(items, window), "windows")
+    for some in in_passes(materialize(rarest_shingles(docs, windows), "rarest")):
+        found = look_up(found, some)
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     hit = F.coalesce(F.length(F.translate(F.hex("hit"), "0", "")), F.lit(0)).cast("long")
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items", F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "text", "row")
