@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from ticketlake.llm.suffix_repeats import remove_repeats, repeats
+from ticketlake.llm import rounds, suffix_repeats
+from ticketlake.llm.suffix_repeats import EARLIEST, judge_seeds, remove_repeats, repeats
 
 
 def expected(rows, length):
@@ -24,8 +25,10 @@ def expected(rows, length):
     return out
 
 
-@pytest.mark.parametrize("length", [100, 48])
-def test_matches_direct_search(spark, length):
+@pytest.mark.parametrize(("length", "most"), [(100, 2000), (48, 2000), (100, 3), (51, 0)])
+def test_matches_direct_search(spark, monkeypatch, length, most):
+    monkeypatch.setattr(suffix_repeats, "SEED_STRETCHES", most)
+    monkeypatch.setattr(rounds, "PAGE_BYTES", 10_000)
     rng = random.Random(3)
     word = lambda: rng.choice(["an", "bé", "cord", "d", "entity", "\n", "\0"])
     passage = " ".join(word() for _ in range(200))
@@ -40,6 +43,13 @@ def test_matches_direct_search(spark, length):
     assert got == expected(rows, length)
 
 
+def test_no_suffix_array_for_all_stretches_of_a_frequent_line():
+    n = 5000
+    texts = np.arange(n, dtype="<u8")
+    packs = rounds.table(list(rounds.pack(0, np.zeros(n, int), np.full(n, 7, "<u4"), np.arange(n), lambda a, b: texts[a:b].tobytes())), rounds.PACK_SCHEMA)
+    assert (judge_seeds(packs, np.full(n, 7, "<u4")) == EARLIEST).sum() == 0
+
+
 def test_maximal_repeats_with_all_places():
     pieces = [b"1abcdefgh2", b"3abcdefgh4", b"5abcdef6", b"abc"]
     found = {(n, tuple(sorted(at.tolist()))) for n, at in repeats(np.frombuffer(b"".join(pieces), np.uint8), np.array([len(x) for x in pieces]), 4)}

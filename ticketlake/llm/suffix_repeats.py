@@ -8,6 +8,10 @@ gathered by seed; there an enhanced suffix array over their string starts is
 scanned with a stack for common-prefix intervals. An interval whose strings
 follow different bytes is a maximal repeat, and all its places are known.
 Identical stretches enter the array once, as the earliest.
+
+A line in many documents, with other text around it, gives its seed a new
+stretch in nearly each. The strings of such a crowded seed are dealt out by
+hashes of their own instead, so that no task has to hold all its stretches.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ from ticketlake.llm.hashing import BASE, INVERSE, POWERS, SLICE, buffers, byte_v
 GRAM = 24
 VALUES = byte_values()
 NO_ID = np.iinfo(np.int64).max
-UNIQUE, EARLIEST, COPY = 0, 1, 2
+#: Different stretches of one seed that are put into one suffix array.
+SEED_STRETCHES = 2000
+UNIQUE, EARLIEST, COPY, CROWDED = 0, 1, 2, 3
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 RESULT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
 
@@ -67,6 +73,15 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the `length` bytes from each start on."""
+    eight = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+    total = np.zeros(len(starts), np.uint64)
+    for k in (*range(0, length - 8, 8), length - 8):
+        total = mix(total + eight[starts + k] + np.uint64(BASE))
+    return total
+
+
 def suffix_array(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes from `starts` up to `ends`, and the bytes that each
     shares with the one before, 0 if under `length`. Suffixes that share less
@@ -143,11 +158,15 @@ def repeats(text: np.ndarray, sizes: np.ndarray, length: int) -> Iterator[tuple[
         yield n, array[a:b]
 
 
-def judge_seeds(packs: pa.Table, seeds: np.ndarray) -> np.ndarray:
-    """UNIQUE where no other stretch has the seed; of equal stretches one is EARLIEST."""
+def judge_seeds(packs: pa.Table, seeds: np.ndarray, most: int = SEED_STRETCHES) -> np.ndarray:
+    """UNIQUE where no other stretch has the seed; of equal stretches one is EARLIEST,
+    or CROWDED if the seed has more than `most` different ones."""
     text = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in packs["extra"]])
     out = np.where(rounds.times_seen(packs, seeds) > 1, EARLIEST, UNIQUE)
     out[rounds.seen_earlier(packs, text)] = COPY
+    different = np.flatnonzero(out == EARLIEST)
+    _, _, which, counts = distinct(seeds[different])
+    out[different[counts[which] > most]] = CROWDED
     return out
 
 
@@ -173,19 +192,29 @@ class Page:
     """A page's distinct stretches and what has been said about them."""
 
     def __init__(self, page: pa.Table, length: int, parts: int):
+        self.length, self.parts = length, parts
         self.data, self.offsets = buffers(page["text"])
         self.ids = page["id"].fill_null(NO_ID).to_numpy()
         self.from_, self.to, self.seeds, texts = stretches(self.data, self.offsets, length)
         self.texts, self.first, self.which, _ = distinct(texts)
         self.order, self.part = rounds.sending_order(self.seeds[self.first], self.first, parts)
 
-    def owner(self, stretch: np.ndarray) -> np.ndarray:
-        return self.ids[np.searchsorted(self.offsets, self.from_[stretch], side="right") - 1]
+    def owner(self, at: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.offsets, at, side="right") - 1]
 
     def chosen(self, said: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Stretches for the suffix arrays in sending order, and their ranges."""
         return self.first[self.order[said == EARLIEST]], self.part[said == EARLIEST]
 
+    def crowded(self, said: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the strings of crowded seeds start; their distinct hashes, where each
+        is first among the starts, and the order and ranges in which they are sent."""
+        some = np.sort(self.first[self.order[said == CROWDED]])
+        n = self.to[some] - self.from_[some] + 1
+        starts = np.arange(n.sum()) + np.repeat(self.from_[some] - (np.cumsum(n) - n), n)
+        keys, first, _, _ = distinct(string_hashes(self.data, starts, self.length))
+        return starts, keys, first, *rounds.sending_order(keys, first, self.parts)
+
 
 def whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
     """The marks, extended so that no UTF-8 character is cut."""
@@ -210,18 +239,26 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, a
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     pages, parts = rounds.paged(docs, as_rows)
+    most = SEED_STRETCHES
 
     def send_seeds(number: int, table: pa.Table) -> Iterator[dict]:
         page = Page(table, length, parts)
         first, texts = page.first[page.order], page.texts[page.order]
-        yield from rounds.pack(number, page.part, page.seeds[first].astype("<u4"), page.owner(first), lambda a, b: texts[a:b].tobytes())
+        yield from rounds.pack(number, page.part, page.seeds[first].astype("<u4"), page.owner(page.from_[first]), lambda a, b: texts[a:b].tobytes())
 
     def send_texts(number: int, table: pa.Table, found: dict) -> Iterator[dict]:
         page = Page(table, length, parts)
         if 0 in found:
             some, part = page.chosen(found[0])
             a, b = page.from_[some], page.to[some] + length
-            yield from rounds.pack(number, part, (b - a).astype("<u4"), page.owner(some), lambda i, j: b"".join(page.data[x:y].tobytes() for x, y in zip(a[i:j].tolist(), b[i:j].tolist(), strict=True)))
+            yield from rounds.pack(number, part, (b - a).astype("<u4"), page.owner(a), lambda i, j: b"".join(page.data[x:y].tobytes() for x, y in zip(a[i:j].tolist(), b[i:j].tolist(), strict=True)))
+            starts, keys, first, order, part = page.crowded(found[0])
+            yield from rounds.pack(number, part + np.uint64(parts), keys[order], page.owner(starts[first[order]]))
+
+    def judge(packs: pa.Table, numbers: np.ndarray) -> np.ndarray | list[np.ndarray]:
+        if packs["part"][0].as_py() >= parts:  # strings of crowded seeds
+            return rounds.seen_earlier(packs, numbers.view("<u8"))
+        return judge_texts(packs, numbers, length)
 
     def finish(_: int, table: pa.Table, found: dict) -> pa.Table:
         page = Page(table, length, parts)
@@ -234,11 +271,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, a
         if 1 in found:
             some, _ = page.chosen(found[0])
             n = page.to[some] + length - page.from_[some]
-            at = np.flatnonzero(found[1])
+            at = np.flatnonzero(found[1][: n.sum()])
             k = np.searchsorted(np.cumsum(n), at, side="right")
             at = at - (np.cumsum(n) - n)[k] + page.from_[some][k]
             np.add.at(marks, at, 1)
             np.add.at(marks, at + length, -1)
+            starts, _, first, order, _ = page.crowded(found[0])
+            again = np.ones(len(starts), bool)
+            again[first] = rounds.placed(order, found[1][n.sum() :])
+            np.add.at(marks, starts[again], 1)
+            np.add.at(marks, starts[again] + length, -1)
         gone = np.cumsum(marks[:-1]) > 0
         gone = whole_characters(gone, page.data) if as_rows else gone
         rows: dict[str, list] = {k: [] for k in RESULT_SCHEMA.names}
@@ -254,6 +296,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, a
         found = pa.Table.from_pydict(rows, RESULT_SCHEMA)
         return found.append_column("row", table["row"]) if as_rows else found
 
-    seeds = rounds.answer(rounds.first_question(pages, send_seeds), 0, judge_seeds, 4)
-    texts = rounds.answer(rounds.next_question(pages, seeds, send_texts), 1, lambda packs, sizes: judge_texts(packs, sizes, length), 4)
+    seeds = rounds.answer(rounds.first_question(pages, send_seeds), 0, lambda packs, seeds: judge_seeds(packs, seeds, most), 4)
+    texts = rounds.answer(rounds.next_question(pages, seeds, send_texts), 1, judge, 4)
     return rounds.with_answers(pages, seeds.union(texts), finish, rounds.with_row(RESULT, docs) if as_rows else RESULT)
