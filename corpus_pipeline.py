@@ -27,9 +27,12 @@ def choose_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of nearly equal texts, the one with the smallest doc_id; rows without id stay."""
-    copies = link_similar(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of nearly equal texts, the first row by doc_id and text; rows without id come last."""
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text").withColumn("_row", F.monotonically_increasing_id())
+    ordered = materialize(ordered, "ordered")
+    links = link_similar(ordered.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    copies = links.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return ordered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

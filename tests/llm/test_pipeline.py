@@ -1,4 +1,5 @@
 import os
+import random
 
 import corpus_pipeline
 
@@ -16,3 +17,11 @@ def test_stages_keep_clean_documents_and_columns(spark, sf001):
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert encoded.count() == counts[-1]
     assert encoded.join(docs, "doc_id").where("decoded_sha256 <> sha2(text, 256)").count() == 0
+
+
+def test_near_copies_go_row_by_row(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (2, f"{a} end"), (2, b), (None, c), (None, c), (None, f"{c} end"), (5, d), (5, d), (6, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (5, d), (6, None)], key=str)
