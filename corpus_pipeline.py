@@ -45,9 +45,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
+    """Documents without passages of benchmark items. A short item, such as a one-word
+    answer, is in many texts by chance: it counts only as part of a longer passage."""
     found = find_items(docs, read_table(spark, root, "benchmark"))
-    return found.where("not contaminated").select("row.*", "text").select(docs.columns)
+    return found.where("not long_passage").select("row.*", "text").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_near_copies_go_row_by_row(spark):
     rows = [(1, a), (2, f"{a} end"), (2, b), (None, c), (None, c), (None, f"{c} end"), (5, d), (5, d), (6, None)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (5, d), (6, None)], key=str)
+
+
+def test_short_benchmark_items_need_a_longer_passage(spark, tmp_path):
+    items = [(1, "lion"), (2, "which animal sleeps under the old house by day"), (3, "one two three four five six seven eight nine ten eleven")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "a lion walks"), (2, f"so {items[1][1]}? Lion!"), (3, f"count {items[2][1]} twelve"), (4, "no"), (5, None)]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5]

@@ -74,4 +74,4 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def find_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is text of benchmark items."""
-    return find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("items", "text", "row")
+    return find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("items", "text", "row", "long_passage")
