@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from ticketlake.llm.minhash import compare_with_edits
+from ticketlake.llm.minhash import compare_with_edits, in_slices
 
 
 def shingles(text):
@@ -46,3 +46,12 @@ def test_odd_rows(spark):
     assert compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = compare_with_edits(spark.createDataFrame([(None, "a b"), (None, "a b"), (4, "c d"), (4, "c d"), (5, "e")], "doc_id long, text string")).collect()
     assert sorted(r.near_next for r in rows) == [0, 0, 0, 1, 1]
+
+
+def test_far_off_ids(spark):
+    ids = [*range(800), -(2**63), 2**63 - 1]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    assert max(r["count"] for r in in_slices(docs).groupBy("slice").count().collect()) < 200
+    edited = {r.doc_id: r.edited_sha256 for r in compare_with_edits(docs).collect()}
+    assert len(edited) == len(ids)
+    assert edited[42] == hashlib.sha256(b"texttex").hexdigest()

@@ -66,7 +66,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def in_slices(docs: DataFrame) -> DataFrame:
-    """Deal (doc_id, text) into slices of the range of ids, the largest first.
+    """Deal (doc_id, text) into slices of about equally many rows by id, the largest ids first.
 
     The first row of each filled slice is also lent to the one before, and the
     very first to the last, so that each row finds the next in its own slice
@@ -74,9 +74,10 @@ def in_slices(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = ((high or 0) - (low or 0)) // slices + 1
-    docs = docs.withColumn("slice", F.coalesce(F.floor((F.lit(high or 0) - F.col("doc_id")) / F.lit(width)).cast("int"), F.lit(slices)))
+    bounds = docs.agg(F.percentile_approx("doc_id", [k / slices for k in range(slices)], max(10_000, 20 * slices))).first()[0]
+    bounds = F.array(*[F.lit(x) for x in sorted(set(bounds or []))]).cast("array<bigint>")
+    above = F.size(F.filter(bounds, lambda x: x > F.col("doc_id")))
+    docs = docs.withColumn("slice", F.when(F.col("doc_id").isNull(), slices).otherwise(above))
     heads = docs.groupBy("slice").agg(F.max("doc_id").alias("doc_id")).orderBy("slice").collect()  # a row per slice
     lent = [(h.slice, h.doc_id, heads[k - 1].slice) for k, h in enumerate(heads)]
     lent = F.broadcast(spark.createDataFrame(lent, "_own int, _id long, _slice int"))
