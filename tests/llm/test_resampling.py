@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ticketlake.llm.resampling import resample
+from ticketlake.llm.resampling import resample, sample_labels
 
 WORDS = "the of and for lion sea house walks sleeps under"
 
@@ -40,3 +40,11 @@ def test_odd_rows(spark, corpus):
     assert {5000, 5001, 5002} <= kept
     assert resample(docs, labels.limit(0)).count() == docs.count()
     assert resample(docs.limit(0), labels).count() == 0
+
+
+def test_few_labels_are_in_both_halves(spark):
+    docs = spark.createDataFrame([(i, "text") for i in range(40)], "doc_id long, text string")
+    for k in range(6):
+        labels = spark.createDataFrame([(4 * k + i, int(i < 2), 0) for i in range(4)] + [(99, 1, 0)], "doc_id long, quality int, toxic int")
+        halves = {(r.good, r.fit) for r in sample_labels(docs, labels, 1000).collect()}
+        assert {(True, True), (True, False), (False, False)} <= halves

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.hashing import WHITE_SPACE, buffers, byte_values, in_pieces, ngrams, whole, words
+from ticketlake.plans.storage import materialize
 
 VALUES = byte_values((*WHITE_SPACE, ord(","), ord(".")))
 BITS = 18
@@ -39,13 +40,18 @@ def features(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.nda
         yield (grams[inside] >> np.uint64(64 - BITS)).astype(np.int64), np.r_[0, np.cumsum(inside)][np.minimum(offsets, len(grams))]
 
 
-def sample_labels(labels: DataFrame, most: int) -> DataFrame:
-    """(doc_id, good, fit) of about `most` labelled documents at most, by a hash of their ids."""
+def sample_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(doc_id, good, fit) of about `most` labelled documents at most, by a hash of their ids.
+    Both halves have good ones if there are two, and the one not to fit has a bad one if there is any."""
     known = labels.where("doc_id is not null and quality is not null and toxic is not null")
     known = known.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     share = min(1.0, most / max(1, known.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30))
-    return known.where(draw < int(share * (1 << 30))).select("doc_id", "good", (draw % 2 == 0).alias("fit"))
+    known = known.where(draw < int(share * (1 << 30)))
+    ends = known.groupBy("good").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    fit = F.when(F.col("good") & (F.col("doc_id") == F.col("first")), True).when(F.col("doc_id") == F.col("last"), False).otherwise(draw % 2 == 0)
+    return known.join(F.broadcast(ends), "good").select("doc_id", "good", fit.alias("fit"))
 
 
 def learn_ratio(docs: DataFrame, known: DataFrame, longest: int) -> np.ndarray:
@@ -105,9 +111,10 @@ def resample(docs: DataFrame, labels: DataFrame, temperature: float = 0.002, mos
     documents of one step of the sums. `temperature` scales the noise: 1 draws
     in proportion to importance, 0 takes the largest ratios. A null or empty
     text has ratio 0. The noise depends on the doc_id only, so repeated rows
-    are drawn together. Without any labels all rows stay.
+    are drawn together. All rows stay if fewer than two of the documents are
+    labelled good, or none bad, as nothing then tells how many to draw.
     """
-    known = sample_labels(labels, most_labels)
+    known = sample_labels(docs, labels, most_labels)
     weights = learn_ratio(docs, known, longest)
     ratio = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), log_ratio(F.col("text"), weights, longest, docs)))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
