@@ -152,8 +152,9 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     PASS_ROWS, so any number of items will do. Returns a row per input row:
     doc_id, n_words, n_hit, n_items, items (ascending ids), items_sha256 (over
     the ids as sorted, comma-joined strings) and contaminated; also the text,
-    as `row` the other columns of docs, and long_passage: whether `window` hit
-    words follow each other, be they of one item or of several short ones.
+    as `row` the other columns of docs, and long_passage: whether more than half
+    a `window` of hit words follow each other, be they of one item or of several
+    short ones.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     found = docs.select(other_columns(docs), "text", F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<bigint>").alias("items"))
@@ -162,5 +163,5 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
         found = look_up(found, some)
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     hit = F.coalesce(F.length(F.translate(F.hex("hit"), "0", "")), F.lit(0)).cast("long")
-    long_passage = F.coalesce(F.hex("hit").contains("01" * window), F.lit(False))
+    long_passage = F.coalesce(F.hex("hit").contains("01" * (window // 2 + 1)), F.lit(False))
     return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), "items", F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "text", "row", long_passage.alias("long_passage"))

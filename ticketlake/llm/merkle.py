@@ -166,7 +166,7 @@ def build_manifest(docs: DataFrame, *more: Column, height: int = HEIGHT) -> Data
     found, subroots = forest(leaves, height)
     subroots = materialize(subroots, "subroots")
     upper, top = forest(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("digest"), F.struct("tree", F.col("root").alias("subroot")).alias("row")))
-    upper = materialize(upper.crossJoin(F.broadcast(top.select("root"))).select("row.*", F.col("proof").alias("rest"), "root"), "roots")
+    upper = materialize(upper.select("row.*", F.col("proof").alias("rest"), top.select("root").scalar().alias("root")), "roots")
     return found.join(upper, "tree").select("row.*", "subroot", "root", F.concat("proof", "rest").alias("proof"))
 
 
