@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("complaints", "complaint_bad_lines", "employees", "landing_files", "refresh_runs")
+TABLES = ("complaints", "complaint_bad_lines", "employees", "landing_files", "refresh_runs", "ticket_status_changes")
 
 
 def data_dir() -> str:

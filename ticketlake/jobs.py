@@ -24,6 +24,8 @@ from ticketlake.operators import (
     hierarchy,
     history,
     intake,
+    lifecycle,
+    phrases,
     quality,
     silver,
     tickets,
@@ -387,3 +389,30 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_revisions_between_runs(spark: SparkSession, root: str) -> DataFrame:
     return history.trend_revisions(*_history_inputs(spark, root))
+
+
+# --- status log and texts -----------------------------------------------------------
+
+
+def _steps(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.status_steps(T.complaints(spark, root), T.status_changes(spark, root))
+
+
+def _departments(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.ticket_departments(T.complaints(spark, root), T.employees(spark, root))
+
+
+def ticket_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.ticket_lifecycle(_steps(spark, root))
+
+
+def open_backlog_by_day(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.open_backlog(_steps(spark, root), _departments(spark, root), as_of)
+
+
+def resolution_time_curve(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return lifecycle.resolution_curve(ticket_lifecycle(spark, root), _departments(spark, root), as_of)
+
+
+def complaint_phrase_trends(spark: SparkSession, root: str) -> DataFrame:
+    return phrases.phrase_trends(T.complaints(spark, root))

@@ -46,6 +46,11 @@ def refresh_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "refresh_runs")
 
 
+def status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Status log of the ticketing system."""
+    return read_table(spark, root, "ticket_status_changes")
+
+
 def latest_run_ts(spark: SparkSession, root: str) -> Column:
     """Scalar subquery: start time of the latest scheduled run."""
     return refresh_runs(spark, root).agg(F.max("run_ts")).scalar()
