@@ -19,7 +19,9 @@ from ticketlake.operators import (
     customers,
     departments,
     directory,
+    escalation,
     files,
+    forecast,
     gold,
     hierarchy,
     history,
@@ -28,8 +30,10 @@ from ticketlake.operators import (
     phrases,
     quality,
     silver,
+    themes,
     tickets,
 )
+from ticketlake.plans.storage import materialize
 from ticketlake.sources import tables as T
 
 
@@ -416,3 +420,24 @@ def resolution_time_curve(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF)
 
 def complaint_phrase_trends(spark: SparkSession, root: str) -> DataFrame:
     return phrases.phrase_trends(T.complaints(spark, root))
+
+
+def complaint_themes(spark: SparkSession, root: str, count: int = 45) -> DataFrame:
+    return themes.themes_by_month(T.complaints(spark, root), count)
+
+
+def _daily_intake(spark: SparkSession, root: str) -> DataFrame:
+    aged = silver.categorize_complaints(T.complaints(spark, root))
+    return forecast.daily_intake(silver.attach_owners(aged, employees_enriched(spark, root), keep=("TaskListItemCreated",)))
+
+
+def daily_intake_forecast(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    return forecast.forecast_intake(_daily_intake(spark, root), as_of, days)
+
+
+def _opened_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return escalation.opened_tickets(T.complaints(spark, root), ticket_lifecycle(spark, root), _departments(spark, root))
+
+
+def complaint_escalation_risk_model(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return escalation.risk_of_open_tickets(materialize(_opened_tickets(spark, root), "tickets"), as_of)
