@@ -10,6 +10,7 @@ the logic lives in :mod:`ticketlake.operators`.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from ticketlake.operators import (
     themes,
     tickets,
 )
-from ticketlake.plans.storage import materialize
+from ticketlake.plans.storage import materialize, shared_dir
 from ticketlake.sources import tables as T
 
 
@@ -264,10 +265,19 @@ def duplicate_complaint_ids(spark: SparkSession, root: str) -> DataFrame:
     return tickets.duplicate_ids(T.complaints(spark, root))
 
 
-def complaint_current_state_merge(spark: SparkSession, root: str) -> DataFrame:
-    incoming = tickets.versions(T.complaints(spark, root), T.landing_files(spark, root))
-    empty = incoming.limit(0)
-    return tickets.current_state(tickets.merge_state(empty, incoming))
+def _table(spark: SparkSession, table: str | None, name: str) -> str:
+    """A stored table's folder: the one given, to go on with it, or a new one."""
+    return table or f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def complaint_current_state_merge(spark: SparkSession, root: str, table: str | None = None, merges: int = 3) -> DataFrame:
+    """Bring the table of current tickets up to date in several merges, each with what landed in its time."""
+    table, complaints, landed = _table(spark, table, "tickets"), T.complaints(spark, root), T.landing_files(spark, root)
+    first, last = landed.agg(F.min("landed_at"), F.max("landed_at")).first()
+    for k in range(1, merges + 1) if last else ():
+        tickets.merge_landed(complaints, landed, table, first + (last - first) * k / merges)
+    schema = tickets.versions(complaints, landed).schema
+    return tickets.current_state(tickets.read_state(spark, table, schema))
 
 
 # --- directory ----------------------------------------------------------------
@@ -305,8 +315,10 @@ def directory_extract_changes(spark: SparkSession, root: str) -> DataFrame:
     return directory.extract_changes(T.employees(spark, root), T.landing_files(spark, root))
 
 
-def directory_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return directory.history_scd2(T.employees(spark, root), T.landing_files(spark, root))
+def directory_history_scd2(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    table = _table(spark, table, "directory")
+    directory.merge_extracts(T.employees(spark, root), T.landing_files(spark, root), table)
+    return directory.read_history(spark, table)
 
 
 def owner_relabel_impact(
@@ -373,9 +385,11 @@ def _history_inputs(spark: SparkSession, root: str):
     return T.complaints(spark, root), T.landing_files(spark, root), T.refresh_runs(spark, root)
 
 
-def backlog_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+def backlog_snapshot_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    table = _table(spark, table, "snapshots")
     c, f, r = _history_inputs(spark, root)
-    return history.backlog_snapshots(c, T.employees(spark, root), f, r)
+    history.append_snapshots(c, T.employees(spark, root), f, r, table)
+    return history.read_snapshots(spark, table)
 
 
 def executive_kpi_history(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
 from ticketlake.operators.silver import enrich_employees
+from ticketlake.plans.entries import append_entries, next_batch, read_entries
 
 VERSION_COLUMNS = ("EMP_SORT_NAME", "EMP_EMAIL_ADR", "EMP_CLASS_7", "EMP_MGR_ID")
 
@@ -201,30 +200,34 @@ def extract_changes(employees: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def history_scd2(employees: DataFrame, files: DataFrame) -> DataFrame:
-    """Validity intervals per employee version, applying extracts in landing order.
+SPAN_KEY = ["EMP_ID", "valid_from"]
+SPANS = "EMP_ID long, EMP_SORT_NAME string, EMP_EMAIL_ADR string, EMP_CLASS_7 string, EMP_MGR_ID long, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """Validity intervals per employee version."""
+    return read_entries(spark, table, SPAN_KEY, SPANS)
+
 
-    Each extract contributes, per id, the version on its largest line; a
-    new span starts whenever that differs from the current version. Work is
-    grouped by employee id, and one id has one row per extract at most."""
+def merge_extracts(employees: DataFrame, files: DataFrame, table: str) -> None:
+    """Merge the extracts that landed since the last change into the stored history, one by one.
+
+    Of each employee, an extract contributes the version on its largest line. Where
+    that differs from the current one, the current span is closed and a new one
+    begins; nothing else is written. There are as many steps as new extracts."""
+    spark = employees.sparkSession
     rows = _with_landed(employees, files).where(F.col("EMP_ID").isNotNull())
-    rec = F.struct(*VERSION_COLUMNS)
-    per_extract = rows.groupBy("EMP_ID", "landed_at").agg(F.max_by(rec, F.col("line_no")).alias("v"))
-    w = Window.partitionBy("EMP_ID").orderBy("landed_at")
-    prev = F.lag("v").over(w)
-    same = reduce(
-        lambda a, b: a & b,
-        [F.col(f"v.{c}").eqNullSafe(prev.getField(c)) for c in VERSION_COLUMNS],
-    )
-    starts = per_extract.withColumn("_start", prev.isNull() | ~same).where("_start")
-    spans = starts.withColumn("valid_to", F.lead("landed_at").over(w))
-    return spans.select(
-        "EMP_ID",
-        *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS],
-        F.col("landed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    done = read_history(spark, table).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    landed = rows.select("landed_at").distinct()
+    for extract in landed.where(F.lit(True) if done is None else F.col("landed_at") > C.wall_clock(done)).orderBy("landed_at").collect():
+        at = C.wall_clock(extract.landed_at)
+        said = rows.where(F.col("landed_at") == at).groupBy("EMP_ID").agg(F.max_by(F.struct(*VERSION_COLUMNS), "line_no").alias("new"))
+        current = read_history(spark, table).where("is_current").select("EMP_ID", F.struct(*VERSION_COLUMNS).alias("old"), "valid_from")
+        changed = said.join(current, "EMP_ID", "left").where(F.col("valid_from").isNull() | ~F.col("old").eqNullSafe(F.col("new")))
+        span = lambda version, start, end: F.struct(F.col(version).alias("version"), start.alias("valid_from"), end.alias("valid_to"))
+        spans = F.array_compact(F.array(span("new", at, F.lit(None).cast("timestamp_ntz")), F.when(F.col("valid_from").isNotNull(), span("old", F.col("valid_from"), at))))
+        spans = changed.select("EMP_ID", F.inline(spans)).select("EMP_ID", "version.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+        append_entries(spans, table, next_batch(spark, table), SPAN_KEY)
 
 
 def relabel_impact(complaints: DataFrame, employees: DataFrame, files: DataFrame, t1, t2) -> DataFrame:

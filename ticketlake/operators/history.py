@@ -12,11 +12,12 @@ aggregation scales with the run calendar, not with the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
 from ticketlake.operators.runs import first_run_at_or_after, ordered_runs
+from ticketlake.plans.entries import append_entries, next_batch, read_entries
 from ticketlake.plans.storage import materialize
 
 NOT_PRESENT = "NOT_PRESENT"
@@ -278,12 +279,32 @@ def _avg_days(as_of: Column) -> Column:
     )
 
 
-def backlog_snapshots(complaints: DataFrame, employees: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
-    """The department-by-bucket summary as each run saw it."""
+SNAPSHOT_KEY = ["run_id", "owner_department", "age_category"]
+SNAPSHOTS = "run_id long, owner_department string, age_category string, as_of date, total_complaints long, unique_customers long, critical_count long, avg_days_open double"
+
+
+def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """The summaries of all runs stored so far."""
+    return read_entries(spark, table, SNAPSHOT_KEY, SNAPSHOTS)
+
+
+def append_snapshots(complaints: DataFrame, employees: DataFrame, files: DataFrame, runs: DataFrame, table: str) -> None:
+    """Append the summaries of the runs after the last stored one; those stored stay as they are."""
+    spark = complaints.sparkSession
+    last = read_snapshots(spark, table).agg(F.max("run_id")).first()[0]
+    first = _positions(runs).where(F.lit(True) if last is None else F.col("run_id") > last).agg(F.min("pos")).first()[0]
+    if first is not None:
+        new = backlog_snapshots(complaints, employees, files, runs, first)
+        append_entries(new, table, next_batch(spark, table), SNAPSHOT_KEY)
+
+
+def backlog_snapshots(complaints: DataFrame, employees: DataFrame, files: DataFrame, runs: DataFrame, first: int = 1) -> DataFrame:
+    """The department-by-bucket summary as each run saw it, from the ``first`` run on."""
     groups = _complaint_groups(_arrived_rows(complaints, files, runs))
     versions = owner_versions(groups, _employee_keys(_arrived_employees(employees, files, runs)))
     keys = ["owner_department", "age_category"]
-    iv = materialize(_bucket_sweep_inputs(versions, runs, keys), "history")
+    seen = _bucket_sweep_inputs(versions, runs, keys).where(F.col("hi") >= first)
+    iv = materialize(seen.withColumn("lo", F.greatest("lo", F.lit(first))), "history")
     last_pos = _positions(runs).agg(F.max("pos")).scalar()
     totals = sweep(iv, keys, ["n", "n_dated", "n_crit", "s_days"], last_pos)
     custs = _merge_intervals(iv.where(F.col("customer").isNotNull()), [*keys, "customer"]).withColumn(

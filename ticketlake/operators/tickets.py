@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ticketlake.functions import columns as C
+from ticketlake.plans.entries import append_entries, next_batch, read_entries
+from ticketlake.plans.storage import materialize
+
+STATE_KEY = ["TaskListItemID"]
 
 CONTENT_COLUMNS = (
     "CompanyName",
@@ -83,6 +92,27 @@ def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def merge_landed(complaints: DataFrame, files: DataFrame, table: str, until: dt.datetime | None = None) -> None:
+    """Merge the versions that landed since the last merge, up to ``until``, into the stored table.
+
+    Only ids with new versions are written, and the table knows how far it got, so
+    a merge that failed or found nothing new can simply be run again."""
+    incoming = versions(complaints, files)
+    if until is not None:
+        incoming = incoming.where(F.col("last_landed_at") <= C.wall_clock(until))
+    state = read_state(complaints.sparkSession, table, incoming.schema)
+    done = state.agg(F.max("last_landed_at")).first()[0]
+    if done is not None:
+        incoming = incoming.where(F.col("last_landed_at") > C.wall_clock(done))
+    new = materialize(merge_state(incoming.limit(0), incoming), "versions")
+    touched = state.join(new.select("TaskListItemID"), "TaskListItemID", "left_semi")
+    append_entries(merge_state(touched, new), table, next_batch(complaints.sparkSession, table), STATE_KEY)
+
+
+def read_state(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    return read_entries(spark, table, STATE_KEY, schema)
+
+
 def current_state(state: DataFrame) -> DataFrame:
     """Flatten merged state rows to the published current-state columns."""
     return state.select(
