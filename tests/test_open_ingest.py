@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from ticketlake.sources.landing import found_files
 from ticketlake.streaming.open_ingest import SOURCE_FILE, exact_session, filled_fields, header_names, ingest_open, read_open
 
 RUN = dt.datetime(2026, 3, 1, 2)
@@ -36,5 +37,5 @@ def test_a_column_that_appears_later(spark, tmp_path):
 def test_names_come_from_all_headers(spark, tmp_path):
     for k, header in enumerate(["b,a", '"x, y",a', "", "ä.b,`c`"]):
         (tmp_path / f"{k}.csv").write_text(f"{header}\n1,2\n")
-    files = exact_session(spark).read.text(str(tmp_path), wholetext=True)
-    assert header_names(files) == sorted(["a", "b", "x, y", "ä.b", "`c`"])
+    exact = exact_session(spark)
+    assert header_names(exact, found_files(exact.read, str(tmp_path))) == sorted(["a", "b", "x, y", "ä.b", "`c`"])

@@ -19,6 +19,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def escaped(path: str) -> str:
+    """A path that stands for itself where Spark expects a pattern."""
+    return re.sub(r"([\\\[\]{}*?,])", r"\\\1", path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
@@ -76,8 +81,7 @@ def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
 def completed_attempts(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """One completed attempt path per ``<root>/<prefix>*`` folder, found in one listing."""
     jvm = spark.sparkContext._jvm
-    literal = re.sub(r"([\\\[\]{}*?])", r"\\\1", root.rstrip("/"))
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{literal}/{prefix}*/attempt=*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{escaped(root.rstrip('/'))}/{prefix}*/attempt=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = {}
     for marker in sorted(str(found.getPath()) for found in fs.globStatus(pattern) or []):

@@ -1,8 +1,8 @@
 """Incremental ingest of landed complaint CSV files into the bronze table.
 
 ``readStream`` over the landing folder finds files not read before (the
-checkpoint records them) and hands each micro-batch to ``foreachBatch``.
-A batch's lines are parsed by header name and written to a new
+checkpoint records them) and hands the names of each micro-batch's files to
+``foreachBatch``. A batch's lines are parsed by header name and written to a new
 ``<bronze>/batch=<id>/attempt=<n>`` folder. Nothing is ever replaced: a batch
 retried after a failure or restart writes another attempt with the same
 content, and readers take one completed attempt per batch, so retries neither
@@ -95,12 +95,13 @@ def ingest_complaints(
     ``stop_after_batches`` stops the query after that many micro-batches
     (an interrupted run); calling again with the same checkpoint resumes.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     added: dict[int, int] = {}
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
+    def write_batch(found: DataFrame, batch_id: int) -> None:
+        lines = L.lines_of(found.sparkSession, found)
         obs = Observation(f"bronze-{batch_id}")
         out = to_bronze(lines, run_ts).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_attempt(out, f"{bronze_path}/batch={batch_id}")
@@ -109,7 +110,7 @@ def ingest_complaints(
         added[batch_id] = int(obs.get["rows"])
 
     query = (
-        L.lines_of_files(reader.load(folder))
+        L.found_files(reader, folder)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import wall_clock
-from ticketlake.plans.storage import completed_attempts, write_attempt
+from ticketlake.plans.storage import completed_attempts, escaped, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.streaming.ingest import MAX_FILE_AGE
 
@@ -34,10 +34,10 @@ def exact_session(spark: SparkSession) -> SparkSession:
     return exact
 
 
-def header_names(files: DataFrame) -> list[str]:
-    """All different column names in the headers of files read as whole text."""
-    header = F.regexp_replace(F.substring_index("value", "\n", 1), r"\r\z", "")
-    named = files.select(F.explode(L.csv_fields(header)).alias("name")).where("name != ''").distinct()
+def header_names(spark: SparkSession, found: DataFrame) -> list[str]:
+    """All different column names in the headers of found files, also of those without data lines."""
+    paths = [escaped(x.path) for x in found.select("path").collect()]
+    named = L.headers(L.read_parts(spark, paths)).select(F.explode("names").alias("name")).where("name != ''").distinct()
     return sorted(x.name for x in named.collect())
 
 
@@ -51,15 +51,15 @@ def to_columns(lines: DataFrame, names: list[str], run_ts: dt.datetime) -> DataF
 
 def ingest_open(spark: SparkSession, folder: str, bronze: str, checkpoint: str, run_ts: dt.datetime, max_files_per_trigger: int | None = None) -> None:
     """Append the lines of the files in ``folder`` that weren't read before to ``bronze``."""
-    reader = exact_session(spark).readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
+    reader = exact_session(spark).readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
-    def write(files: DataFrame, batch_id: int) -> None:
-        lines = L.lines_of_files(files)
-        write_attempt(to_columns(lines, header_names(files), run_ts), f"{bronze}/batch={batch_id}")
+    def write(found: DataFrame, batch_id: int) -> None:
+        spark = found.sparkSession
+        write_attempt(to_columns(L.lines_of(spark, found), header_names(spark, found), run_ts), f"{bronze}/batch={batch_id}")
 
-    query = reader.load(folder).select("value", "_metadata").writeStream.foreachBatch(write)
+    query = L.found_files(reader, folder).writeStream.foreachBatch(write)
     query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
