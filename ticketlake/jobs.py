@@ -26,6 +26,7 @@ from ticketlake.operators import (
     gold,
     hierarchy,
     history,
+    incidents,
     intake,
     lifecycle,
     phrases,
@@ -436,6 +437,10 @@ def complaint_phrase_trends(spark: SparkSession, root: str) -> DataFrame:
     return phrases.phrase_trends(T.complaints(spark, root))
 
 
+def linked_order_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.linked_tickets(T.complaints(spark, root))
+
+
 def complaint_themes(spark: SparkSession, root: str, count: int = 45) -> DataFrame:
     return themes.themes_by_month(T.complaints(spark, root), count)
 
