@@ -37,11 +37,11 @@ def landing_file_of(source_file: str | Column) -> Column:
     return F.regexp_extract(c, r"([^/]+/[^/]+)$", 1)
 
 
-def to_bronze(lines: DataFrame, run_ts) -> DataFrame:
+def to_bronze(lines: DataFrame, run_ts, *more: str) -> DataFrame:
     """Bronze rows from numbered lines: typed complaint columns, load time, file,
-    and whatever other columns the file has."""
+    whatever other columns the file has, and ``more`` columns of ``lines``."""
     parsed = L.split_fields(lines, list(COMPLAINT_FIELDS)).withColumn("ingestion_time", wall_clock(run_ts))
-    return parsed.selectExpr(*L.typed(COMPLAINT_FIELDS), "ingestion_time", "source_file", "other_columns")
+    return parsed.selectExpr(*L.typed(COMPLAINT_FIELDS), "ingestion_time", "source_file", "other_columns", *more)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
