@@ -36,12 +36,12 @@ def test_appended_lines(spark, places, monkeypatch):
     run(1)
     first = [("a b.csv", 2, 1, "x", 1), ("a b.csv", 3, 1, "x", 1)]
     assert rows_of(spark, bronze) == first
-    assert A.changed_files(spark, str(folder), notes).isEmpty()
+    assert not A.changed_files(spark, str(folder), notes)
 
     with open(folder / "a b.csv", "a") as file:
         file.write("1,x\n\nbad,\n")
     (folder / "c.csv").write_text("CompanyName,TaskListItemID\ny,5\n")
-    assert {r.path.rsplit("/", 1)[1] for r in A.changed_files(spark, str(folder), notes).collect()} == {"a b.csv", "c.csv"}
+    assert {r.path.rsplit("/", 1)[1] for r in A.changed_files(spark, str(folder), notes)} == {"a b.csv", "c.csv"}
     run(2)
     second = first + [("a b.csv", 4, 1, "x", 2), ("a b.csv", 5, None, None, 2), ("a b.csv", 6, None, None, 2), ("c.csv", 2, 5, "y", 2)]
     assert rows_of(spark, bronze) == second

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.plans.entries import append_entries, next_batch, read_entries
@@ -30,14 +31,13 @@ NOTES = "source_file string, length long, last_line int"
 SCHEMA = f"{BRONZE_SCHEMA}, line_no int"
 
 
-def changed_files(spark: SparkSession, folder: str, notes: str) -> DataFrame:
+def changed_files(spark: SparkSession, folder: str, notes: str) -> list[Row]:
     """(path, length, source_file, last_line) of the files in ``folder`` that are new or
     have another length than when they were read; the header is line 1."""
     found = L.found_files(spark.read, folder).select("path", "length", F.col("_metadata.file_path").alias("source_file"))
     known = read_entries(spark, notes, ["source_file"], NOTES).withColumnRenamed("length", "read_length")
     changed = found.join(known, "source_file", "left").where("not length <=> read_length")
-    rows = changed.select("path", "length", "source_file", F.coalesce("last_line", F.lit(1)).alias("last_line"))
-    return spark.createDataFrame(rows.collect(), rows.schema)
+    return changed.select("path", "length", "source_file", F.coalesce("last_line", F.lit(1)).alias("last_line")).collect()
 
 
 def note_lines(lines: DataFrame, files: DataFrame, notes: str, batch: int) -> None:
@@ -57,10 +57,12 @@ def ingest_appended(spark: SparkSession, folder: str, bronze: str, notes: str, r
         files = lines.select("source_file", F.lit(-1).cast("long").alias("length"), F.lit(1).alias("last_line")).distinct()
         note_lines(lines, files, notes, batch)
         batch += 1
-    files = changed_files(spark, folder, notes)
-    if files.isEmpty():
+    changed = changed_files(spark, folder, notes)
+    if not changed:
         return
-    lines = L.lines_of(spark, files).join(F.broadcast(files.select("source_file", "last_line")), "source_file")
+    names = ["source_file", "length", "last_line"]
+    files = spark.createDataFrame(pa.table({x: [file[x] for file in changed] for x in names}), NOTES)
+    lines = L.lines_of(spark, changed).join(F.broadcast(files.select("source_file", "last_line")), "source_file")
     path = write_attempt(to_bronze(lines.where("line_no > last_line"), run_ts, "line_no"), f"{bronze}/batch={batch}")
     note_lines(spark.read.schema(SCHEMA).parquet(path), files, notes, batch)
 
