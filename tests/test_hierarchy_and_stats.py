@@ -49,6 +49,34 @@ def test_rollup(spark):
     assert got[9] == (1, 1)
 
 
+def test_long_chains_and_loops(spark):
+    """A chain of 21, a loop of 5 with a way of 19 into it, a loop of 2, and random reports below."""
+    manager = {i: i - 1 for i in range(1, 21)} | {0: None, 100: 104} | {i: i - 1 for i in range(101, 124)} | {200: 201, 201: 200}
+    rnd = random.Random(3)
+    for i in range(300, 380):
+        manager[i] = rnd.choice(list(manager))
+    own = {i: i % 7 for i in manager if i % 3}
+
+    def above(node):
+        seen = []
+        while (node := manager[node]) is not None and node not in seen:
+            seen.append(node)
+        return seen
+
+    ancestors = {i: above(i) for i in manager}
+    below = {i: {i} | {k for k, tops in ancestors.items() if i in tops} for i in manager}
+    people = directory(spark, manager.items())
+    direct = spark.createDataFrame(list(own.items()), "EMP_ID long, direct_complaints long")
+    got = {tuple(r) for r in hierarchy.chain_rollup(people, direct).collect()}
+    assert got == {(i, own.get(i, 0), len(x), sum(own.get(k, 0) for k in x)) for i, x in below.items()}
+
+    rings = {i: [k for k in tops if k in below[i] and i in below[k]] for i, tops in ancestors.items() if i in tops}
+    assert {tuple(r) for r in hierarchy.cycle_members(people).collect()} == {(i, len(x), min(x)) for i, x in rings.items()}
+    tops = {r.EMP_ID: (r.depth, r.root_id) for r in hierarchy.depth_levels(people).collect()}
+    looped = {i for i, x in ancestors.items() if rings.keys() & {i, *x}}
+    assert tops == {i: (None, None) if i in looped else (len(x), [i, *x][-1]) for i, x in ancestors.items()}
+
+
 def test_exact_quantiles_with_hot_group(spark):
     rnd = random.Random(7)
     rows = [("hot", rnd.randint(0, 500)) for _ in range(3000)]
