@@ -67,24 +67,30 @@ def materialize(df: DataFrame, tag: str = "step") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet", version: int = 0) -> str:
     """Write ``df`` to a new ``<folder>/attempt=<id>`` and return its path.
 
     Nothing existing is replaced: a retried step writes a second attempt,
     and readers take one completed attempt (with Spark's ``_SUCCESS``
-    marker) per folder, see :func:`completed_attempts`."""
-    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    marker) per folder, see :func:`completed_attempts`. Content that corrects an
+    earlier one has a higher ``version``, which readers prefer."""
+    corrected = f"v{version:06d}-" if version else ""  # sorts after the ids, which are hexadecimal
+    path = f"{folder.rstrip('/')}/attempt={corrected}{uuid.uuid4().hex}"
     df.write.format(fmt).save(path)
     return path
 
 
+def find_paths(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Paths below ``root`` that match a pattern, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{escaped(root.rstrip('/'))}/{pattern}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath()) for found in fs.globStatus(path) or [])
+
+
 def completed_attempts(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """One completed attempt path per ``<root>/<prefix>*`` folder, found in one listing."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{escaped(root.rstrip('/'))}/{prefix}*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """One completed attempt path of the highest version per ``<root>/<prefix>*`` folder, found in one listing."""
     done = {}
-    for marker in sorted(str(found.getPath()) for found in fs.globStatus(pattern) or []):
+    for marker in find_paths(spark, root, f"{prefix}*/attempt=*/_SUCCESS"):
         folder, attempt, _ = marker.rsplit("/", 2)
         done[folder] = f"{folder}/{attempt}"
     return list(done.values())

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.columns import wall_clock
+from ticketlake.functions.columns import norm_text, wall_clock
 from ticketlake.plans.storage import completed_attempts, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.sources.schemas import COMPLAINT_FIELDS, EMPLOYEE_FIELDS
@@ -44,6 +44,12 @@ def to_bronze(lines: DataFrame, run_ts, *more: str) -> DataFrame:
     return parsed.selectExpr(*L.typed(COMPLAINT_FIELDS), "ingestion_time", "source_file", "other_columns", *more)
 
 
+def without_customers(lines: DataFrame, erased: DataFrame) -> DataFrame:
+    """Lines but those of the customers in ``erased``, whose names are trimmed and in lower case."""
+    named = L.split_fields(lines, ["CompanyName"]).withColumn("customer", norm_text("_f.CompanyName"))
+    return named.join(erased, "customer", "left_anti").select(lines.columns)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that do not parse cleanly under their header, with the first reason:
     'field_count', 'bad_id' or 'bad_timestamp'."""
@@ -88,9 +94,11 @@ def ingest_complaints(
     quarantine_path: str | None = None,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
+    erased: DataFrame | None = None,
 ) -> int:
     """Ingest the files of ``folder`` not read before; returns the number of
-    data lines this call added (retried batches count once).
+    data lines this call added (retried batches count once). Lines of ``erased``
+    customers are left out of bronze and quarantine.
 
     ``stop_after_batches`` stops the query after that many micro-batches
     (an interrupted run); calling again with the same checkpoint resumes.
@@ -102,6 +110,8 @@ def ingest_complaints(
 
     def write_batch(found: DataFrame, batch_id: int) -> None:
         lines = L.lines_of(found.sparkSession, found)
+        if erased is not None:
+            lines = without_customers(lines, erased)
         obs = Observation(f"bronze-{batch_id}")
         out = to_bronze(lines, run_ts).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_attempt(out, f"{bronze_path}/batch={batch_id}")
