@@ -125,10 +125,7 @@ def channel_mix_by_department(spark: SparkSession, root: str, as_of=C.DEFAULT_AS
 def critical_complaints_by_owner_month(
     spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF
 ) -> DataFrame:
-    month = C.year_month(C.to_date("TaskListItemCreated"))
-    return departments.critical_by_owner_month(
-        _owners_with(spark, root, as_of, {"created_year_month": month})
-    )
+    return departments.critical_by_owner_month(complaints_categorized(spark, root, as_of), employees_enriched(spark, root))
 
 
 def department_backlog_share(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,10 @@
 """Reports per owner department over the owner-matched complaint rows.
 
 Inputs are :func:`ticketlake.operators.silver.attach_owners` results,
-optionally carrying extra complaint columns (``keep=``).
+optionally carrying extra complaint columns (``keep=``). Reports per single
+owner take the complaints and the directory instead: a username that many
+employees share, such as the empty one, would pair each of its complaints with
+each of them, so these reports total complaints per username first.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import columns as C
 from ticketlake.operators.stats import join_keys
+from ticketlake.plans.storage import materialize
 
 
 def bucket_rollup(with_owners: DataFrame) -> DataFrame:
@@ -32,18 +36,56 @@ def channel_mix(with_owners: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", F.col("complaints") * 100.0 / dept_rows)
 
 
-def critical_by_owner_month(with_owners: DataFrame) -> DataFrame:
-    """Critical rows and distinct customers per owner, department and creation month.
+def customers_per_owner(seen: DataFrame, links: DataFrame, owner: list[str], by: list[str]) -> DataFrame:
+    """Distinct customers per ``owner`` and ``by`` over all of an owner's usernames.
 
-    Needs ``created_year_month`` carried on the rows."""
-    return (
-        with_owners.where(F.col("is_critical") == 1)
-        .groupBy("owner_name", "owner_department", "created_year_month")
-        .agg(
-            F.count(F.lit(1)).alias("critical_count"),
-            F.count_distinct("customer").alias("distinct_customers"),
+    ``seen`` has one row per (``_key``, ``by``, ``customer``), ``links`` one per
+    (``_key``, ``owner``). The username with most customers counts as a whole; only
+    customers of an owner's other usernames are looked up one by one."""
+    seen = seen.where(F.col("customer").isNotNull()).select("_key", *by, "customer")
+    linked = links.join(seen.groupBy("_key").agg(F.count(F.lit(1)).alias("_size")), "_key")
+    main = linked.groupBy(*owner).agg(F.max_by("_key", F.struct("_size", "_key")).alias("_main"))
+    whole = main.join(seen.groupBy(F.col("_key").alias("_main"), *by).agg(F.count(F.lit(1)).alias("_n")), "_main")
+    others = join_keys(linked, main, owner).where(F.col("_key") != F.col("_main")).join(seen, "_key")
+    new = others.select(*owner, "_main", *by, "customer").distinct().join(
+        seen.withColumnRenamed("_key", "_main"), ["_main", *by, "customer"], "left_anti"
+    )
+    both = whole.select(*owner, *by, "_n").unionByName(new.select(*owner, *by, F.lit(1).cast("long").alias("_n")))
+    return both.groupBy(*owner, *by).agg(F.sum("_n").alias("distinct_customers"))
+
+
+def critical_by_owner_month(categorized: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Critical rows and distinct customers per owner, department and creation month."""
+    owner, month = ["owner_name", "owner_department"], "created_year_month"
+    # a missing assignee gets a key of its own, which no username has
+    key = F.coalesce(F.concat(F.lit("="), C.local_part("AssignedUserName")), F.lit(""))
+    seen = (
+        categorized.where(F.col("is_critical") == 1)
+        .groupBy(key.alias("_key"), C.year_month(C.to_date("TaskListItemCreated")).alias(month), F.col("CompanyName").alias("customer"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    seen = materialize(seen, "critical")
+    name, department = F.lit(C.UNASSIGNED_OWNER), F.lit(C.UNASSIGNED_DEPARTMENT)
+    links = (
+        enriched.where(F.col("username").isNotNull())
+        .groupBy(
+            F.concat(F.lit("="), "username").alias("_key"),
+            F.coalesce("EMP_SORT_NAME", name).alias("owner_name"),
+            F.coalesce("department_standardized", department).alias("owner_department"),
         )
+        .agg(F.count(F.lit(1)).alias("_employees"))
+    )
+    unmatched = seen.select("_key").distinct().join(links, "_key", "left_anti")
+    links = links.unionByName(
+        unmatched.select("_key", name.alias("owner_name"), department.alias("owner_department"), F.lit(1).cast("long").alias("_employees"))
+    )
+    counts = (
+        links.join(seen.groupBy("_key", month).agg(F.sum("_rows").alias("_rows")), "_key")
+        .groupBy(*owner, month)
+        .agg(F.sum(F.col("_rows") * F.col("_employees")).alias("critical_count"))
     )
+    found = counts.join(customers_per_owner(seen, links, owner, [month]), [*owner, month], "left")
+    return found.select(*owner, month, "critical_count", F.coalesce("distinct_customers", F.lit(0).cast("long")).alias("distinct_customers"))
 
 
 def backlog_share(with_owners: DataFrame) -> DataFrame:
