@@ -49,3 +49,13 @@ def test_critical_complaints_per_owner(spark, shared):
     assert got["N000", "SOUTH"] == ("2026-01", MANY, 7)
     assert got["N001", "NORTH"] == ("2026-01", MANY + 3, 8)
     assert got["Unassigned", "UNASSIGNED"] == ("2026-01", 5, 3)
+
+
+def test_workload_per_employee(spark, shared):
+    report = jobs.owner_workload(spark, shared)
+    assert largest_step(report) < 10 * MANY
+    got = {r.EMP_ID: tuple(r)[1:] for r in report.collect()}
+    assert len(got) == MANY + 1
+    assert got[0] == ("N000", "SOUTH", MANY, MANY, 177.0, 7)
+    assert got[1] == ("N001", "NORTH", MANY + 3, MANY + 3, 177.0, 8)
+    assert got[None] == ("Unassigned", "UNASSIGNED", 3, 3, 177.0, 2)

@@ -165,9 +165,7 @@ def lenient_owner_match_comparison(
 
 
 def owner_workload(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    directory = employees_enriched(spark, root).select("EMP_ID", "EMP_SORT_NAME", "department_standardized", "username")
-    pairs = silver.match_directory(complaints_categorized(spark, root, as_of), directory, "inner")
-    return departments.owner_workload(pairs)
+    return departments.owner_workload(complaints_categorized(spark, root, as_of), employees_enriched(spark, root))
 
 
 def approx_distinct_customers_by_department(

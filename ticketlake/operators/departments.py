@@ -186,17 +186,41 @@ def strict_vs_lenient(strict: DataFrame, lenient: DataFrame) -> DataFrame:
     )
 
 
-def owner_workload(pairs: DataFrame) -> DataFrame:
-    """Load per matched employee id over inner (complaint, employee) pairs."""
-    return pairs.groupBy("EMP_ID").agg(
-        F.coalesce(F.min("EMP_SORT_NAME"), F.lit(C.UNASSIGNED_OWNER)).alias("owner_name"),
-        F.coalesce(F.min("department_standardized"), F.lit(C.UNASSIGNED_DEPARTMENT)).alias(
-            "owner_department"
-        ),
-        F.count(F.lit(1)).alias("complaints"),
-        F.count_if(F.col("is_critical") == 1).alias("critical_count"),
-        F.avg("days_open").alias("avg_days_open"),
-        F.count_distinct("CompanyName").alias("distinct_customers"),
+def owner_workload(categorized: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Load per matched employee id over its (complaint, employee) pairs."""
+    seen = (
+        categorized.where(F.col("AssignedUserName").isNotNull())
+        .groupBy(C.local_part("AssignedUserName").alias("_key"), F.col("CompanyName").alias("customer"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("is_critical").alias("_critical"),
+            F.sum("days_open").alias("_days"),
+            F.count("days_open").alias("_aged"),
+        )
+    )
+    seen = materialize(seen, "workload")
+    links = (
+        enriched.where(F.col("username").isNotNull())
+        .groupBy(F.col("username").alias("_key"), "EMP_ID")
+        .agg(
+            F.count(F.lit(1)).alias("_employees"),
+            F.min("EMP_SORT_NAME").alias("_name"),
+            F.min("department_standardized").alias("_department"),
+        )
+    )
+    measures = ["_rows", "_critical", "_days", "_aged"]
+    per_key = seen.groupBy("_key").agg(*[F.sum(m).alias(m) for m in measures])
+    rows, critical, days, aged = (F.sum(F.col(m) * F.col("_employees")) for m in measures)
+    totals = links.join(per_key, "_key").groupBy("EMP_ID").agg(
+        F.coalesce(F.min("_name"), F.lit(C.UNASSIGNED_OWNER)).alias("owner_name"),
+        F.coalesce(F.min("_department"), F.lit(C.UNASSIGNED_DEPARTMENT)).alias("owner_department"),
+        rows.alias("complaints"),
+        critical.alias("critical_count"),
+        F.when(aged > 0, days / aged).alias("avg_days_open"),
+    )
+    served = customers_per_owner(seen, links.select("_key", "EMP_ID"), ["EMP_ID"], [])
+    return join_keys(totals, served, ["EMP_ID"], "left").withColumn(
+        "distinct_customers", F.coalesce("distinct_customers", F.lit(0).cast("long"))
     )
 
 
