@@ -59,3 +59,10 @@ def test_workload_per_employee(spark, shared):
     assert got[0] == ("N000", "SOUTH", MANY, MANY, 177.0, 7)
     assert got[1] == ("N001", "NORTH", MANY + 3, MANY + 3, 177.0, 8)
     assert got[None] == ("Unassigned", "UNASSIGNED", 3, 3, 177.0, 2)
+
+
+def test_longest_open_complaint(spark, shared):
+    report = jobs.longest_open_complaint_per_customer(spark, shared)
+    assert largest_step(report) < 10 * MANY
+    got = {r.customer: (r.latest_complaint_id, r.owner_name) for r in report.collect()}
+    assert got["C1"] == (1, "N000") and got["D"] == (1002, "N001") and got["E"] == (1004, "Unassigned")
