@@ -66,3 +66,12 @@ def test_longest_open_complaint(spark, shared):
     assert largest_step(report) < 10 * MANY
     got = {r.customer: (r.latest_complaint_id, r.owner_name) for r in report.collect()}
     assert got["C1"] == (1, "N000") and got["D"] == (1002, "N001") and got["E"] == (1004, "Unassigned")
+
+
+def test_departments_per_customer(spark, shared):
+    report = jobs.customer_department_spread(spark, shared)
+    assert largest_step(report) < 10 * MANY
+    got = {r.customer: tuple(r)[1:] for r in report.collect()}
+    assert got["C0"] == (2, ["NORTH", "SOUTH"], 43 * MANY, 0)
+    assert got["C1"] == (3, ["NORTH", "SOUTH", "UNASSIGNED"], 43 * MANY + 2, 1)
+    assert got["D"] == (2, ["NORTH", "UNASSIGNED"], 3, 2)

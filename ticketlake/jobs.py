@@ -185,7 +185,7 @@ def approx_age_quantiles_by_department(
 
 
 def customer_department_spread(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
-    return customers.department_spread(complaints_with_owners(spark, root, as_of))
+    return customers.department_spread(complaints_categorized(spark, root, as_of), employees_enriched(spark, root))
 
 
 def customer_bucket_pivot(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:

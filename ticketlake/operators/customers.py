@@ -10,16 +10,32 @@ from ticketlake.functions import columns as C
 from ticketlake.plans.storage import materialize
 
 
-def department_spread(with_owners: DataFrame) -> DataFrame:
-    """Customers whose rows carry two or more owner departments."""
+def department_spread(categorized: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Customers whose owner-matched rows carry two or more owner departments.
+
+    Complaints are counted per customer and username, and directory rows per username
+    and department, before they meet, so employees who share a username multiply
+    counts, not rows."""
+    complaints = (
+        categorized.where(F.col("CompanyName").isNotNull())
+        .groupBy("CompanyName", C.local_part("AssignedUserName").alias("_key"))
+        .agg(F.count(F.lit(1)).alias("_complaints"))
+    )
+    department = F.coalesce("department_standardized", F.lit(C.UNASSIGNED_DEPARTMENT))
+    directory = enriched.groupBy("username", department.alias("_department")).agg(F.count(F.lit(1)).alias("_employees"))
+    matched = complaints.join(directory, F.col("_key") == F.col("username"), "left").select(
+        F.col("CompanyName").alias("customer"),
+        F.coalesce("_department", F.lit(C.UNASSIGNED_DEPARTMENT)).alias("owner_department"),
+        (F.col("_complaints") * F.coalesce("_employees", F.lit(1))).alias("_rows"),
+    )
+    unassigned = F.when(F.col("owner_department") == C.UNASSIGNED_DEPARTMENT, F.col("_rows")).otherwise(0)
     return (
-        with_owners.where(F.col("customer").isNotNull())
-        .groupBy("customer")
+        matched.groupBy("customer")
         .agg(
             F.count_distinct("owner_department").alias("departments"),
             F.array_sort(F.collect_set("owner_department")).alias("department_list"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("owner_department") == C.UNASSIGNED_DEPARTMENT).alias("unassigned_rows"),
+            F.sum("_rows").alias("rows"),
+            F.sum(unassigned).alias("unassigned_rows"),
         )
         .where(F.col("departments") >= 2)
     )
