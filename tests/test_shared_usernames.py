@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ticketlake import jobs
+from ticketlake.operators import history
 
 MANY = 300
 COMPLAINT = "TaskListItemID long, CompanyName string, TaskListItemCreated timestamp_ntz, AssignedUserName string"
@@ -75,3 +76,11 @@ def test_departments_per_customer(spark, shared):
     assert got["C0"] == (2, ["NORTH", "SOUTH"], 43 * MANY, 0)
     assert got["C1"] == (3, ["NORTH", "SOUTH", "UNASSIGNED"], 43 * MANY + 2, 1)
     assert got["D"] == (2, ["NORTH", "UNASSIGNED"], 3, 2)
+
+
+def test_owner_versions_of_the_history(spark):
+    people = spark.createDataFrame([(i, "no address", "north", 1) for i in range(MANY)], "EMP_ID long, EMP_EMAIL_ADR string, EMP_CLASS_7 string, e_pos int")
+    groups = spark.createDataFrame([("", 2, dt.date(2026, 1, 5), f"C{i}", 1) for i in range(MANY)], "_key string, arrival_pos int, created_date date, customer string, n long")
+    versions = history.owner_versions(groups, history._employee_keys(people))
+    assert versions.count() == MANY
+    assert {(r.owner_department, r.start_pos, r.n) for r in versions.collect()} == {("NORTH", 2, MANY)}

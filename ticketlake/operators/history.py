@@ -188,13 +188,14 @@ def owner_versions(complaints: DataFrame, employees: DataFrame) -> DataFrame:
 
     ``complaints`` holds (``_key``, ``arrival_pos``, ``created_date``,
     ``customer``, ``n``) groups; ``employees`` holds (``username``, ``dept``,
-    ``e_pos``). A match is valid once both sides are visible; the unmatched
+    ``e_pos``, ``employees``) groups. A match is valid once both sides are visible; the unmatched
     row is valid until the first match becomes visible."""
-    e = employees.select(F.col("username").alias("_u"), "dept", "e_pos")
+    e = employees.select(F.col("username").alias("_u"), "dept", "e_pos", "employees")
     j = complaints.join(e, complaints["_key"] == e["_u"], "left")
     start = F.greatest("arrival_pos", "e_pos")
     matched = j.where(F.col("_u").isNotNull()).select(
-        "created_date", "customer", "n", F.coalesce("dept", F.lit(C.UNASSIGNED_DEPARTMENT)).alias("owner_department"),
+        "created_date", "customer", (F.col("n") * F.col("employees")).alias("n"),
+        F.coalesce("dept", F.lit(C.UNASSIGNED_DEPARTMENT)).alias("owner_department"),
         start.alias("start_pos"), F.lit(None).cast("int").alias("end_pos"),
     )
     first_match = j.groupBy("_key", "arrival_pos", "created_date", "customer", "n").agg(
@@ -247,9 +248,12 @@ def _arrived_employees(employees: DataFrame, files: DataFrame, runs: DataFrame)
 
 
 def _employee_keys(rows: DataFrame) -> DataFrame:
-    return rows.where(C.local_part("EMP_EMAIL_ADR").isNotNull()).select(
-        C.local_part("EMP_EMAIL_ADR").alias("username"), F.upper("EMP_CLASS_7").alias("dept"), "e_pos"
-    )
+    """Directory rows (``employees``) per username, department and arrival: employees
+    who share a username then multiply counts, not rows."""
+    username = C.local_part("EMP_EMAIL_ADR")
+    return rows.where(username.isNotNull()).groupBy(
+        username.alias("username"), F.upper("EMP_CLASS_7").alias("dept"), "e_pos"
+    ).agg(F.count(F.lit(1)).alias("employees"))
 
 
 def _bucket_sweep_inputs(versions: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
