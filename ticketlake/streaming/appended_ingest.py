@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.plans.entries import append_entries, next_batch, read_entries
-from ticketlake.plans.storage import completed_attempts, write_attempt
+from ticketlake.plans.storage import completed_attempts, few_listing_tasks, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.streaming.ingest import BRONZE_SCHEMA, to_bronze
 
@@ -62,7 +62,9 @@ def ingest_appended(spark: SparkSession, folder: str, bronze: str, notes: str, r
         return
     names = ["source_file", "length", "last_line"]
     files = spark.createDataFrame(pa.table({x: [file[x] for file in changed] for x in names}), NOTES)
-    lines = L.lines_of(spark, changed).join(F.broadcast(files.select("source_file", "last_line")), "source_file")
+    with few_listing_tasks(spark):
+        found = L.lines_of(spark, changed)
+    lines = found.join(F.broadcast(files.select("source_file", "last_line")), "source_file")
     path = write_attempt(to_bronze(lines.where("line_no > last_line"), run_ts, "line_no"), f"{bronze}/batch={batch}")
     note_lines(spark.read.schema(SCHEMA).parquet(path), files, notes, batch)
 

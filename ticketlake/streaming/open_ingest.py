@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import wall_clock
-from ticketlake.plans.storage import completed_attempts, escaped, write_attempt
+from ticketlake.plans.storage import completed_attempts, escaped, few_listing_tasks, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.streaming.ingest import MAX_FILE_AGE
 
@@ -51,7 +51,8 @@ def to_columns(lines: DataFrame, names: list[str], run_ts: dt.datetime) -> DataF
 
 def ingest_open(spark: SparkSession, folder: str, bronze: str, checkpoint: str, run_ts: dt.datetime, max_files_per_trigger: int | None = None) -> None:
     """Append the lines of the files in ``folder`` that weren't read before to ``bronze``."""
-    reader = exact_session(spark).readStream.option("maxFileAge", MAX_FILE_AGE)
+    exact = exact_session(spark)
+    reader = exact.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
@@ -60,7 +61,8 @@ def ingest_open(spark: SparkSession, folder: str, bronze: str, checkpoint: str,
         write_attempt(to_columns(L.lines_of(spark, found), header_names(spark, found), run_ts), f"{bronze}/batch={batch_id}")
 
     query = L.found_files(reader, folder).writeStream.foreachBatch(write)
-    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    with few_listing_tasks(exact):
+        query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def read_open(spark: SparkSession, bronze: str) -> DataFrame:
