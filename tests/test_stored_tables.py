@@ -1,5 +1,6 @@
 """Tables that grow batch by batch hold the same as if all had come at once."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from oracle import diff, rows_of_spark, same
 from ticketlake import jobs
-from ticketlake.operators import directory, history
+from ticketlake.operators import directory, history, tickets
 from ticketlake.plans import entries
+from ticketlake.plans.storage import completed_attempts
 from ticketlake.sources import tables as T
 
 SCHEMA = "id long, value string"
@@ -48,6 +50,23 @@ def test_any_number_of_merges_gives_the_same_tickets(spark, odd, tmp_path):
     assert same(once, again), diff(once, again)
 
 
+def test_a_merge_moves_only_what_is_new(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(entries, "BATCHES_PER_SNAPSHOT", 3)
+    at = lambda day: dt.datetime(2026, 1, day)
+    files = spark.createDataFrame([(f"f{day}", at(day)) for day in range(1, 6)], "file_name string, landed_at timestamp_ntz")
+    kinds = "TaskListItemID long, CompanyName string, TaskListItemCreated timestamp_ntz, LastUpdateDateTime timestamp_ntz, AssignedUserName string, Channel string, ComplaintSummary string, landing_file string, line_no int"
+    row = lambda id, name, updated, day: (id, name, None, updated and at(updated), None, None, None, f"f{day}", 2)
+    rows = [row(1, "a", 3, 1), row(2, "b", None, 1), row(1, "older", 2, 2), row(2, "later", None, 3), row(3, "c", 1, 4), row(1, "tie", 3, 5), row(None, "x", 1, 5)]
+    complaints, table = spark.createDataFrame(rows, kinds), str(tmp_path / "tickets")
+    for day in range(1, 6):
+        tickets.merge_landed(complaints, files, table, at(day))
+        new = spark.read.parquet(*completed_attempts(spark, f"{table}/parts", f"batch={day - 1}"))
+        assert sorted((r.TaskListItemID, r.versions) for r in new.collect()) == sorted((r[0], 1) for r in rows if r[0] and r[7] == f"f{day}")
+    state = tickets.read_state(spark, table, tickets.versions(complaints, files).schema)
+    got = {r.TaskListItemID: (r.CompanyName, r.versions, r.first_landed_at, r.last_landed_at) for r in tickets.current_state(state).collect()}
+    assert got == {1: ("tie", 3, at(1), at(5)), 2: ("later", 2, at(1), at(3)), 3: ("c", 1, at(4), at(4))}
+
+
 def test_the_directory_history_goes_on(spark, odd, tmp_path):
     table, people, files = str(tmp_path / "directory"), T.employees(spark, odd), T.landing_files(spark, odd)
     first = files.where("folder = 'employees'").agg(F.min("landed_at")).scalar()

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketlake.functions import columns as C
-from ticketlake.plans.entries import append_entries, next_batch, read_entries
-from ticketlake.plans.storage import materialize
-
-STATE_KEY = ["TaskListItemID"]
+from ticketlake.plans import entries
+from ticketlake.plans.storage import write_attempt
 
 CONTENT_COLUMNS = (
     "CompanyName",
@@ -77,40 +75,54 @@ def versions(complaints: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` state rows into ``state``: one row per ticket id,
-    the version with the greatest key winning. The reduction is associative,
-    so merging in any number of batches (in landing order) gives the same
-    table; rows of one id are combined map-side before the shuffle."""
-    both = state.unionByName(incoming)
-    return both.groupBy("TaskListItemID").agg(
-        F.max_by("content", "key").alias("content"),
-        F.max("key").alias("key"),
+def merged(states: DataFrame) -> DataFrame:
+    """One state row per ticket id, the version with the greatest key winning.
+
+    The reduction is associative, so merging in any number of batches (in landing
+    order) gives the same table; rows of one id are combined map-side before the
+    shuffle."""
+    winner = F.max(F.struct("key", "content"))
+    rows = states.groupBy("TaskListItemID").agg(
+        winner.alias("_winner"),
         F.sum("versions").alias("versions"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),
     )
+    return rows.select("TaskListItemID", "_winner.content", "_winner.key", "versions", "first_landed_at", "last_landed_at")
+
+
+def _parts(table: str) -> str:
+    return f"{table}/parts"
+
+
+def _stored(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """State rows as the merges stored them: those of one id are still to be merged."""
+    paths = entries.latest_paths(spark, _parts(table))
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def merge_landed(complaints: DataFrame, files: DataFrame, table: str, until: dt.datetime | None = None) -> None:
     """Merge the versions that landed since the last merge, up to ``until``, into the stored table.
 
-    Only ids with new versions are written, and the table knows how far it got, so
-    a merge that failed or found nothing new can simply be run again."""
-    incoming = versions(complaints, files)
+    A merge stores one state row per id with new versions, made from those alone, and
+    readers combine them with the earlier ones; so earlier rows don't move again. Every
+    few merges all are combined in storage, which bounds what a reader has to go
+    through. The table knows how far it got, so a merge that failed or found nothing
+    new can simply be run again."""
+    spark, incoming = complaints.sparkSession, versions(complaints, files)
     if until is not None:
         incoming = incoming.where(F.col("last_landed_at") <= C.wall_clock(until))
-    state = read_state(complaints.sparkSession, table, incoming.schema)
-    done = state.agg(F.max("last_landed_at")).first()[0]
+    done = _stored(spark, table, incoming.schema).agg(F.max("last_landed_at")).first()[0]
     if done is not None:
         incoming = incoming.where(F.col("last_landed_at") > C.wall_clock(done))
-    new = materialize(merge_state(incoming.limit(0), incoming), "versions")
-    touched = state.join(new.select("TaskListItemID"), "TaskListItemID", "left_semi")
-    append_entries(merge_state(touched, new), table, next_batch(complaints.sparkSession, table), STATE_KEY)
+    batch = entries.next_batch(spark, _parts(table))
+    write_attempt(merged(incoming), f"{_parts(table)}/batch={batch}")
+    if (batch + 1) % entries.BATCHES_PER_SNAPSHOT == 0:
+        write_attempt(read_state(spark, table, incoming.schema), f"{_parts(table)}/snapshot={batch}")
 
 
 def read_state(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    return read_entries(spark, table, STATE_KEY, schema)
+    return merged(_stored(spark, table, schema))
 
 
 def current_state(state: DataFrame) -> DataFrame:
