@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from ticketlake.sources import landing
 from ticketlake.sources.landing import found_files
 from ticketlake.streaming.open_ingest import SOURCE_FILE, exact_session, filled_fields, header_names, ingest_open, read_open
 
@@ -39,3 +40,13 @@ def test_names_come_from_all_headers(spark, tmp_path):
         (tmp_path / f"{k}.csv").write_text(f"{header}\n1,2\n")
     exact = exact_session(spark)
     assert header_names(exact, found_files(exact.read, str(tmp_path))) == sorted(["a", "b", "x, y", "ä.b", "`c`"])
+
+
+def test_headers_are_found_without_splitting_files(spark, tmp_path, monkeypatch):
+    for k, text in enumerate(["a,b\r\n1,2\r\n", "c\r", "", "\nd\n", 'e,"f, g"\n3,4']):
+        (tmp_path / f"{k}.csv").write_bytes(text.encode())
+    found = found_files(spark.read, str(tmp_path)).collect()
+    in_parts = sorted(x.names for x in landing.headers_of(spark, found, split_above=-1).collect())
+    monkeypatch.setattr(landing, "read_parts", None)
+    whole = sorted(x.names for x in landing.headers_of(spark, found).collect())
+    assert [x for x in whole if x != [""]] == [x for x in in_parts if x != [""]] == [["a", "b"], ["c"], ["e", "f, g"]]

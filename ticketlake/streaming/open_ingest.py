@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.columns import wall_clock
-from ticketlake.plans.storage import completed_attempts, escaped, few_listing_tasks, write_attempt
+from ticketlake.plans.storage import completed_attempts, few_listing_tasks, write_attempt
 from ticketlake.sources import landing as L
 from ticketlake.streaming.ingest import MAX_FILE_AGE
 
@@ -36,8 +36,7 @@ def exact_session(spark: SparkSession) -> SparkSession:
 
 def header_names(spark: SparkSession, found: DataFrame) -> list[str]:
     """All different column names in the headers of found files, also of those without data lines."""
-    paths = [escaped(x.path) for x in found.select("path").collect()]
-    named = L.headers(L.read_parts(spark, paths)).select(F.explode("names").alias("name")).where("name != ''").distinct()
+    named = L.headers_of(spark, found).select(F.explode("names").alias("name")).where("name != ''").distinct()
     return sorted(x.name for x in named.collect())
 
 
