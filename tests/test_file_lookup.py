@@ -1,6 +1,7 @@
 """Many named files are looked up in few tasks."""
 
 from ticketlake.plans.storage import few_listing_tasks
+from ticketlake.sources.landing import found_files
 
 
 def test_files_are_looked_up_in_few_tasks(spark, tmp_path):
@@ -17,3 +18,11 @@ def test_files_are_looked_up_in_few_tasks(spark, tmp_path):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stages and all(s.numTasks <= spark.sparkContext.defaultParallelism for s in stages)
     assert spark.conf.get(setting) == before
+
+
+def test_a_folder_of_many_files_is_looked_up_in_few_tasks(spark, tmp_path):
+    for k in range(600):
+        (tmp_path / f"{k}.csv").write_text("a")
+    found = found_files(spark.read, str(tmp_path))
+    assert found.count() == 600
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
