@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 from ticketlake import jobs
+from ticketlake.operators import incidents
 from ticketlake.operators.incidents import linked_tickets
 from ticketlake.sources.tables import complaints
 
@@ -48,3 +49,18 @@ def test_all_tickets(spark, table_dir):
     rows = [(r.TaskListItemID, r.ComplaintSummary) for r in complaints(spark, table_dir).select("TaskListItemID", "ComplaintSummary").collect()]
     found = got(jobs.linked_order_incidents(spark, table_dir))
     assert found and found == plain(rows)
+
+
+def test_texts_are_searched_once(spark):
+    found = linked_tickets(spark.createDataFrame([(1, "PO-0000001"), (2, "PO-0000001")], ROWS))
+    assert found.count() == 2
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_of_tickets_are_sorted_in_small_partitions(spark, monkeypatch):
+    setting, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before = spark.conf.get(setting)
+    links = incidents.connected_components
+    monkeypatch.setattr(incidents, "connected_components", lambda edges: seen.append(spark.conf.get(setting)) or links(edges))
+    assert linked_tickets(spark.createDataFrame([(1, "PO-0000001"), (2, "PO-0000001")], ROWS)).count() == 2
+    assert seen == ["4m"] and spark.conf.get(setting) == before
